@@ -75,7 +75,8 @@ def collapse_spaces(col: Column) -> Column:
     return F.trim(F.regexp_replace(col, _WS_RUN, " "))
 
 
-def _decompose(col: Column) -> Column:
+def decompose(col: Column) -> Column:
+    """NFKD decomposition with combining marks removed (case and spacing kept)."""
     out = F.translate(col, _TRANSLATE_FROM, _TRANSLATE_TO)
     for ch, base in _EXPANSIONS:
         out = F.replace(out, F.lit(ch), F.lit(base))
@@ -90,7 +91,7 @@ def fold(col: Column | str) -> Column:
     """
     c = F.col(col) if isinstance(col, str) else col
     simple = collapse_spaces(F.lower(c))
-    full = collapse_spaces(F.lower(_decompose(c)))
+    full = collapse_spaces(F.lower(decompose(c)))
     folded = F.when(c.rlike(r"^[\x00-\x7F]*$"), simple).otherwise(full)
     return F.nullif(folded, F.lit(""))
 
