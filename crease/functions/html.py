@@ -311,11 +311,11 @@ def _score(text: str | None) -> tuple[int | None, int | None]:
     return as_int(runs), as_int(wkts) if wkts else None
 
 
-def _overs(text: str | None) -> str | None:
+def _overs(text: str | None) -> float | None:
     if not text:
         return None
     t = text.strip()
-    return t if re.fullmatch(r"\d{1,4}(\.\d)?", t) else None
+    return float(t) if re.fullmatch(r"\d{1,4}(\.\d)?", t) else None
 
 
 def scorecard(html: str, url: str, key_pattern: re.Pattern = _KEY) -> dict:

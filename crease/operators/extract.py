@@ -175,3 +175,74 @@ def extract_ball_commentary(pages: DataFrame) -> DataFrame:
     """One record per ball element of landed match pages with a usable over and ball number."""
     p = ok_pages(pages).where(F.col("url").contains("/match/")).select("fetch_id", "body")
     return p.select("fetch_id", F.explode(_balls_udf("body")).alias("b")).select("fetch_id", "b.*")
+
+
+@pandas_udf(T.StringType())
+def _scorecard_udf(body: pd.Series, url: pd.Series) -> pd.Series:
+    import json
+
+    out = []
+    for b, u in zip(body, url):
+        try:
+            out.append(json.dumps(H.scorecard(b, u)))
+        except Exception as exc:  # a page that breaks the parser becomes a warning, not a failure
+            out.append(json.dumps({"innings": [], "teams": [], "aliases": [], "warnings": [f"parse error: {exc}"]}))
+    return pd.Series(out)
+
+
+def scorecard_pages(pages: DataFrame) -> DataFrame:
+    """Landed status-200 pages whose URL is a scorecard (any case)."""
+    return ok_pages(pages).where(F.lower("url").contains("/scorecards/"))
+
+
+def extract_scorecards(pages: DataFrame) -> DataFrame:
+    """One match document per scorecard page, in the document schema, plus ``warnings``.
+
+    Fields a scorecard does not carry (format, dates, series, result, officials,
+    deliveries) are NULL or empty; they arrive only through JSON documents.
+    """
+    from crease.sources.schemas import SCORECARD_DDL
+
+    p = scorecard_pages(pages).select("fetch_id", "url", "fetched_at", "body")
+    parsed = p.select("fetch_id", "url", "fetched_at", F.from_json(_scorecard_udf("body", "url"), SCORECARD_DDL).alias("s"))
+    none = F.lit(None)
+    return parsed.select(
+        F.col("fetch_id").alias("doc_id"),
+        "fetched_at",
+        F.col("s.source_match_key").alias("source_match_key"),
+        none.cast("string").alias("format"),
+        none.cast("string").alias("series_name"),
+        none.cast("string").alias("series_key"),
+        none.cast("string").alias("start_date"),
+        none.cast("string").alias("end_date"),
+        F.coalesce("s.day_night", F.lit(False)).alias("day_night"),
+        F.lit(False).alias("follow_on"),
+        F.coalesce("s.dl_method", F.lit(False)).alias("dl_method"),
+        F.lit(False).alias("reserve_day"),
+        F.col("s.venue").alias("venue"),
+        F.coalesce("s.teams", F.array()).alias("teams"),
+        F.col("s.toss").alias("toss"),
+        none.cast("struct<result_type:string,winner:struct<name:string,source_key:string>>").alias("result"),
+        none.cast(
+            "struct<umpires:array<struct<name:string,source_key:string>>,third_umpire:struct<name:string,"
+            "source_key:string>,match_referee:struct<name:string,source_key:string>>"
+        ).alias("officials"),
+        F.coalesce("s.aliases", F.array().cast("array<string>")).alias("aliases"),
+        F.col("s.innings").alias("innings"),
+        "url",
+        F.coalesce("s.warnings", F.array().cast("array<string>")).alias("warnings"),
+    )
+
+
+def summarize_extraction(docs: DataFrame) -> DataFrame:
+    """Per extracted page: id, URL, match key, team names, innings count, flags and warnings."""
+    return docs.select(
+        F.col("doc_id").alias("fetch_id"),
+        "url",
+        F.col("source_match_key").alias("match_key"),
+        F.transform("teams", lambda t: t["name"]).alias("teams"),
+        F.coalesce(F.size("innings"), F.lit(0)).alias("n_innings"),
+        "day_night",
+        "dl_method",
+        "warnings",
+    )
