@@ -142,6 +142,6 @@ def sound_key(col: Column | str) -> Column:
         F.substring(digits, 1, 1) == first_code, F.substring(digits, 2, 1 << 30)
     ).otherwise(digits)
     key = F.concat(F.upper(first), digits)
-    return F.when(F.length(letters) == 0, F.lit(None).cast("string")).otherwise(
-        F.rpad(key, 4, "0")
-    )
+    # rpad would also cut longer keys, so it is applied only to short ones.
+    padded = F.when(F.length(key) < 4, F.rpad(key, 4, "0")).otherwise(key)
+    return F.when(F.length(letters) == 0, F.lit(None).cast("string")).otherwise(padded)

@@ -155,3 +155,88 @@ def approx_distinct_players_by_season(spark: SparkSession, root: str) -> DataFra
 
 def approx_innings_score_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return A.approx_innings_score_quantiles(current_docs(spark, root))
+
+
+# ------------------------------------------------------------------ reference SQL
+# DuckDB statements over the input tables (registered as views under their names)
+# that state the same results; the tests compare the jobs with them.
+
+
+def _duck_fold(x: str) -> str:
+    return f"nullif(trim(regexp_replace(lower(strip_accents({x})), '\\s+', ' ', 'g')), '')"
+
+
+_CURRENT_SQL = """
+docs AS (SELECT *, coalesce(source_match_key, 'raw' || CAST(doc_id AS VARCHAR)) AS match_key FROM match_docs),
+cur AS (SELECT * FROM docs QUALIFY row_number() OVER (PARTITION BY match_key ORDER BY fetched_at DESC, doc_id DESC) = 1),
+inn AS (SELECT match_key, format, unnest(innings) AS i FROM cur)
+"""
+
+TOP_BATTERS_SQL = f"""
+WITH {_CURRENT_SQL},
+cards AS (SELECT unnest(i.batting) AS c FROM inn),
+per AS (SELECT {_duck_fold('c.player.name')} AS player, CAST(sum(coalesce(c.runs, 0)) AS BIGINT) AS runs
+        FROM cards GROUP BY 1)
+SELECT CAST(row_number() OVER (ORDER BY runs DESC, player ASC NULLS FIRST) AS INTEGER) AS rank, player, runs
+FROM per ORDER BY runs DESC, player ASC NULLS FIRST LIMIT 10
+"""
+
+TOP_BOWLERS_SQL = f"""
+WITH {_CURRENT_SQL},
+cards AS (SELECT unnest(i.bowling) AS c FROM inn),
+per AS (SELECT {_duck_fold('c.player.name')} AS player, CAST(sum(coalesce(c.wickets, 0)) AS BIGINT) AS wickets
+        FROM cards GROUP BY 1)
+SELECT CAST(row_number() OVER (ORDER BY wickets DESC, player ASC NULLS FIRST) AS INTEGER) AS rank, player, wickets
+FROM per ORDER BY wickets DESC, player ASC NULLS FIRST LIMIT 10
+"""
+
+BATTING_MILESTONES_SQL = f"""
+WITH {_CURRENT_SQL},
+cards AS (SELECT unnest(i.batting) AS c FROM inn),
+per AS (SELECT {_duck_fold('c.player.name')} AS player,
+               CAST(count(*) FILTER (WHERE coalesce(c.runs, 0) >= 100) AS BIGINT) AS hundreds,
+               CAST(count(*) FILTER (WHERE coalesce(c.runs, 0) BETWEEN 50 AND 99) AS BIGINT) AS fifties
+        FROM cards GROUP BY 1)
+SELECT player, hundreds, fifties,
+       CASE WHEN hundreds + fifties = 0 THEN NULL ELSE hundreds / (hundreds + fifties) END AS conversion_rate
+FROM per
+"""
+
+BOUNDARY_PATTERNS_SQL = f"""
+WITH {_CURRENT_SQL},
+d AS (SELECT unnest(i.deliveries) AS d FROM inn),
+per AS (SELECT {_duck_fold('d.striker.name')} AS batter,
+               CAST(sum(coalesce(d.runs_off_bat, 0)) AS BIGINT) AS runs,
+               CAST(count(*) FILTER (WHERE coalesce(d.extras_wide, 0) = 0) AS BIGINT) AS balls,
+               CAST(count(*) FILTER (WHERE coalesce(d.runs_off_bat, 0) = 4) AS BIGINT) AS fours,
+               CAST(count(*) FILTER (WHERE coalesce(d.runs_off_bat, 0) = 6) AS BIGINT) AS sixes
+        FROM d GROUP BY 1)
+SELECT batter, runs, balls, fours, sixes,
+       CASE WHEN runs = 0 THEN NULL ELSE (4 * fours + 6 * sixes) / runs END AS boundary_share,
+       CASE WHEN fours + sixes = 0 THEN NULL ELSE balls / (fours + sixes) END AS balls_per_boundary
+FROM per
+"""
+
+RUN_RATE_BY_OVER_SQL = f"""
+WITH {_CURRENT_SQL},
+d AS (SELECT coalesce(lower(trim(format)), 'unknown') AS format, unnest(i.deliveries) AS d FROM inn),
+per AS (SELECT format, d.over_no AS over_no,
+               CAST(sum(coalesce(d.runs_off_bat, 0) + coalesce(d.extras_bye, 0) + coalesce(d.extras_legbye, 0)
+                        + coalesce(d.extras_wide, 0) + coalesce(d.extras_noball, 0)
+                        + coalesce(d.extras_penalty, 0)) AS BIGINT) AS runs,
+               CAST(count(*) FILTER (WHERE coalesce(d.extras_wide, 0) = 0 AND coalesce(d.extras_noball, 0) = 0)
+                    AS BIGINT) AS legal_balls
+        FROM d GROUP BY 1, 2)
+SELECT format, over_no, runs, legal_balls,
+       CASE WHEN legal_balls = 0 THEN NULL ELSE 6 * runs / legal_balls END AS run_rate
+FROM per
+"""
+
+RECENT_MATCHES_SQL = f"""
+WITH {_CURRENT_SQL},
+m AS (SELECT match_key, TRY_CAST(start_date AS DATE) AS start_date, teams[1].name AS team_1, teams[2].name AS team_2
+      FROM cur WHERE TRY_CAST(start_date AS DATE) IS NOT NULL)
+SELECT CAST(row_number() OVER (ORDER BY start_date DESC, match_key) AS INTEGER) AS rank, match_key, start_date,
+       team_1, team_2
+FROM m ORDER BY start_date DESC, match_key LIMIT 10
+"""

@@ -112,3 +112,34 @@ def similar_team_names(spark: SparkSession, root: str) -> DataFrame:
 
 def similar_venue_names(spark: SparkSession, root: str) -> DataFrame:
     return D.similar_venue_names(read_table(spark, root, "match_docs"))
+
+
+# DuckDB reference statements (input tables registered as views under their names).
+
+LEGACY_DUPLICATE_PLAYERS_SQL = """
+SELECT nullif(trim(regexp_replace(lower(strip_accents(full_name)), '\\s+', ' ', 'g')), '') AS name_key,
+       born_date, CAST(count(*) AS BIGINT) AS n
+FROM legacy_players GROUP BY 1, 2 HAVING count(*) > 1
+"""
+
+DUPLICATE_PLAYER_NAMES_SQL = """
+WITH p AS (SELECT legacy_player_id,
+                  nullif(trim(regexp_replace(lower(strip_accents(full_name)), '\\s+', ' ', 'g')), '') AS name_key,
+                  born_date
+           FROM legacy_players WHERE born_date IS NOT NULL)
+SELECT a.legacy_player_id AS legacy_player_id_1, b.legacy_player_id AS legacy_player_id_2, a.name_key,
+       a.born_date AS born_date_1, b.born_date AS born_date_2
+FROM p a JOIN p b ON a.name_key = b.name_key AND a.legacy_player_id < b.legacy_player_id
+WHERE abs(datediff('day', a.born_date, b.born_date)) > 30
+"""
+
+FRESHNESS_SQL = """
+SELECT 'stale_matches' AS metric, CAST(count(*) AS BIGINT) AS value FROM feed_matches
+  WHERE updated_at < TIMESTAMP '2027-01-01 00:00:00' - INTERVAL 30 DAY
+UNION ALL
+SELECT 'stale_players', CAST(count(*) AS BIGINT) FROM feed_players
+  WHERE updated_at < TIMESTAMP '2027-01-01 00:00:00' - INTERVAL 90 DAY
+UNION ALL
+SELECT 'pages_last_day', CAST(count(*) AS BIGINT) FROM fetched_pages
+  WHERE fetched_at BETWEEN TIMESTAMP '2027-01-01 00:00:00' - INTERVAL 1 DAY AND TIMESTAMP '2027-01-01 00:00:00'
+"""
