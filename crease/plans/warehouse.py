@@ -11,7 +11,7 @@ from crease.functions.text import fold
 from crease.operators import documents as Doc
 from crease.operators import warehouse as W
 from crease.operators.documents import current_documents
-from crease.session import new_work_dir
+from crease.session import ensure_checkpoint_dir, new_work_dir
 from crease.sources import api
 from crease.sources.sinks import read_back, write_table
 from crease.sources.store import TableStore
@@ -83,7 +83,10 @@ def load_match_trees_into(
     same documents changes nothing.  A dry run computes the merged tables and their
     counts without writing.
     """
-    cur = current_documents(docs)
+    # The documents fan out to twelve tables; materialise them once in the shared
+    # checkpoint folder so extraction and the current-version choice run only once.
+    ensure_checkpoint_dir(spark)
+    cur = current_documents(docs).checkpoint()
     tables = W.warehouse_tables(cur)
     store = TableStore(spark, warehouse) if warehouse else None
     counts = []
