@@ -42,17 +42,22 @@ from crease.operators.documents import (
     fielding_cards,
     innings,
     is_legal,
+    prune_innings,
 )
 
 
-def _with_doc_cols(cur: DataFrame, doc_cols: tuple[str | Column, ...]) -> tuple[DataFrame, list[str]]:
+def _with_doc_cols(
+    cur: DataFrame, doc_cols: tuple[str | Column, ...], fields: list[str] | None = None
+) -> tuple[DataFrame, list[str]]:
     base = cur.select("doc_id", "match_key", "innings", *doc_cols)
+    if fields:
+        base = prune_innings(base, fields)
     return base, [c for c in base.columns if c not in ("doc_id", "match_key", "innings")]
 
 
-def _inn(cur: DataFrame, *doc_cols: str | Column) -> DataFrame:
+def _inn(cur: DataFrame, *doc_cols: str | Column, fields: list[str] | None = None) -> DataFrame:
     """Innings rows of the current documents, carrying the given document columns."""
-    base, names = _with_doc_cols(cur, doc_cols)
+    base, names = _with_doc_cols(cur, doc_cols, fields)
     return innings(base, *names)
 
 
@@ -67,12 +72,14 @@ def _ranked_top(df: DataFrame, order: list[Column], n: int) -> DataFrame:
 
 def _batting(cur: DataFrame, *doc_cols: str) -> DataFrame:
     """Batting cards with the folded ``player``."""
-    return batting_cards(_inn(cur, *doc_cols), *doc_cols).withColumn("player", fold("card.player.name"))
+    inn = _inn(cur, *doc_cols, fields=["innings_no", "batting"])
+    return batting_cards(inn, *doc_cols).withColumn("player", fold("card.player.name"))
 
 
 def _bowling(cur: DataFrame, *doc_cols: str) -> DataFrame:
     """Bowling cards with the folded ``player``."""
-    return bowling_cards(_inn(cur, *doc_cols), *doc_cols).withColumn("player", fold("card.player.name"))
+    inn = _inn(cur, *doc_cols, fields=["innings_no", "bowling"])
+    return bowling_cards(inn, *doc_cols).withColumn("player", fold("card.player.name"))
 
 
 def top_batters(cur: DataFrame, n: int = 10) -> DataFrame:
@@ -107,7 +114,7 @@ def career_stats(cur: DataFrame) -> DataFrame:
     The three card kinds are unioned into one long table and aggregated in a single
     shuffle keyed by player, instead of three aggregates joined back together.
     """
-    inn = _inn(cur)
+    inn = _inn(cur, fields=["innings_no", "batting", "bowling", "fielding"])
     zero = F.lit(None).cast("int")
     bat = batting_cards(inn).select(
         "match_key",
@@ -297,7 +304,7 @@ def batting_milestones(cur: DataFrame) -> DataFrame:
 
 def _deliveries(cur: DataFrame, *doc_cols: str | Column) -> DataFrame:
     """Deliveries of the current documents, carrying the given document columns."""
-    base, names = _with_doc_cols(cur, doc_cols)
+    base, names = _with_doc_cols(cur, doc_cols, ["innings_no", "deliveries"])
     return deliveries(innings(base, *names), *names)
 
 

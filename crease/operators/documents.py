@@ -53,6 +53,19 @@ def current_documents(docs: DataFrame) -> DataFrame:
     return with_match_key(docs).join(latest_document_ids(docs), ["match_key", "doc_id"], "left_semi")
 
 
+def prune_innings(docs: DataFrame, fields: list[str]) -> DataFrame:
+    """Keep only ``fields`` of every innings element.
+
+    Extracting each field from the array (``innings.batting``) before any explode
+    lets Parquet nested schema pruning skip the rest of the innings, deliveries
+    above all, which is most of a document's bytes.
+    """
+    named = docs.withColumns({f"_inn_{f}": F.col(f"innings.{f}") for f in fields})
+    zipped = F.arrays_zip(*[F.col(f"_inn_{f}") for f in fields])
+    rename = f"array<struct<{','.join(f'{f}:' + named.schema[f'_inn_{f}'].dataType.elementType.simpleString() for f in fields)}>>"
+    return named.withColumn("innings", zipped.cast(rename)).drop(*[f"_inn_{f}" for f in fields])
+
+
 def innings(docs: DataFrame, *doc_cols: str | Column) -> DataFrame:
     """One row per innings element: ``innings_pos`` (1-based) and the struct ``inn``."""
     return docs.select(

@@ -43,17 +43,17 @@ def get_or_create_dimension(existing: DataFrame, incoming: DataFrame, keys: list
     dim = existing.groupBy(*keys).agg(F.min("id").alias("id"))
     inc = incoming.select(*keys).distinct()
     new = inc.join(dim, _null_safe_on(inc, dim, keys), "left_anti")
-    top = dim.agg(F.coalesce(F.max("id"), F.lit(0)).alias("top"))
-    # One-row frame: attach the offset through a key-less aggregate join on a constant.
-    offset = top.select(F.lit(1).alias("_one"), "top")
-    new_ids = (
-        new.withColumn("_one", F.lit(1))
-        .join(F.broadcast(offset), "_one")
-        .select(*keys, (F.col("top") + 1 + F.monotonically_increasing_id()).alias("id"), F.lit(True).alias("is_new"))
-    )
+    top = max_id(existing)
+    new_ids = new.select(*keys, (F.lit(top + 1) + F.monotonically_increasing_id()).alias("id"),
+                         F.lit(True).alias("is_new"))
     return dim.select(*keys, "id", F.lit(False).alias("is_new")).unionByName(new_ids)
 
 
+def max_id(df: DataFrame) -> int:
+    """The largest ``id`` of a table (0 when empty): one scalar aggregate."""
+    return df.agg(F.max("id")).first()[0] or 0
+
+
 def team_dimension_from_feed(teams: DataFrame) -> DataFrame:
     """Feed teams keyed by (folded name, folded country)."""
     return teams.select(fold("name").alias("name_key"), fold("country").alias("country_key"), "id")
@@ -192,9 +192,9 @@ def apply_team_upserts(feed_teams: DataFrame, incoming: DataFrame, judged: DataF
         for c in feed_teams.columns
     ])
     ins = judged.where(F.col("action") == "insert").join(incoming, ["payload_id", "pos"])
-    top = feed_teams.agg(F.coalesce(F.max("id"), F.lit(0)).alias("top")).select(F.lit(1).alias("_one"), "top")
-    new_rows = ins.withColumn("_one", F.lit(1)).join(F.broadcast(top), "_one").select(*[
-        (F.col("top") + 1 + F.monotonically_increasing_id()).alias("id") if c == "id"
+    top = max_id(feed_teams)
+    new_rows = ins.select(*[
+        (F.lit(top + 1) + F.monotonically_increasing_id()).alias("id") if c == "id"
         else (F.col(c) if c in cols else F.lit(None)).cast(t).alias(c)
         for c, t in feed_teams.dtypes
     ])

@@ -125,11 +125,19 @@ CANONICAL_DESCRIPTIONS = {
 }
 
 
-def severity(name: str, count: str = "issue_count"):
+def severity(count: str = "issue_count"):
+    """Critical when the check name says missing, duplicate or mismatch; else a warning if it fired."""
     critical = F.col("check_name").rlike("missing|duplicate|mismatch")
     return F.when(critical, "critical").when(F.col(count) > 0, "warning").otherwise("ok")
 
 
+def _description():
+    desc = F.lit(None).cast("string")
+    for name, text in CANONICAL_DESCRIPTIONS.items():
+        desc = F.when(F.col("check_name") == name, F.lit(text)).otherwise(desc)
+    return desc
+
+
 def qa_audit(spark: SparkSession, root: str) -> DataFrame:
     """All 23 canonical checks with severity; critical when the name says missing, duplicate or mismatch."""
     docs = read_table(spark, root, "match_docs")
@@ -155,7 +163,7 @@ def qa_audit(spark: SparkSession, root: str) -> DataFrame:
         counted("similar_venue_names", D.similar_venue_names(docs)),
     ]
     checks = reduce(DataFrame.unionByName, parts)
-    return checks.select("check_name", "issue_count", severity("check_name").alias("severity"))
+    return checks.select("check_name", "issue_count", severity().alias("severity"), _description().alias("description"))
 
 
 def qa_totals(audit: DataFrame) -> DataFrame:
@@ -186,25 +194,22 @@ def _align(df: DataFrame, like: DataFrame) -> DataFrame:
 
 
 def _report(entity: str, extracted: DataFrame, checked: DataFrame, merged: DataFrame | None) -> DataFrame:
-    counts = checked.agg(
-        F.count("*").alias("transformed_in"), F.count_if("valid").alias("transformed"),
-        F.count_if(~F.col("valid")).alias("errors"),
-    )
-    ext = extracted.agg(F.count("*").alias("extracted"))
+    """One report row: extracted, transformed (valid), inserted, updated and error counts."""
+    def metric(name: str, df: DataFrame, cond) -> DataFrame:
+        return df.agg(F.count_if(cond).cast("long").alias("value")).select(F.lit(name).alias("metric"), "value")
+
+    parts = [
+        metric("extracted", extracted, F.lit(True)),
+        metric("transformed", checked, F.col("valid")),
+        metric("errors", checked, ~F.col("valid")),
+    ]
     if merged is not None:
-        ins_upd = merged.agg(
-            F.count_if(F.col("origin") == "inserted").alias("inserted"),
-            F.count_if(F.col("origin") == "updated").alias("updated"),
-        )
-    else:
-        ins_upd = extracted.sparkSession.range(1).select(F.lit(0).cast("long").alias("inserted"),
-                                                         F.lit(0).cast("long").alias("updated"))
-    # Three one-row aggregates side by side: joined on a constant key, each side one row.
-    one = F.lit(1)
-    return (
-        ext.withColumn("_k", one).join(counts.withColumn("_k", one), "_k").join(ins_upd.withColumn("_k", one), "_k")
-        .select(F.lit(entity).alias("entity"), "extracted", "transformed", "inserted", "updated", "errors")
-    )
+        parts += [metric("inserted", merged, F.col("origin") == "inserted"),
+                  metric("updated", merged, F.col("origin") == "updated")]
+    names = ["extracted", "transformed", "inserted", "updated", "errors"]
+    wide = reduce(DataFrame.unionByName, parts).groupBy().pivot("metric", names).agg(F.sum("value"))
+    return wide.select(F.lit(entity).alias("entity"), *[F.coalesce(F.col(n), F.lit(0)).cast("long").alias(n)
+                                                        for n in names])
 
 
 def load_feed_batch(spark: SparkSession, root: str, work: str, as_of: dt.date = dt.date(2026, 12, 31),
