@@ -12,7 +12,7 @@ branch is left as soon as the n-grams that remain can't reach the threshold.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +28,8 @@ from crease.sources.tables import read_table
 PERCENT_SHARED = 80
 # Bytes of text behind one partition of the n-gram index.
 INDEX_BYTES = 16 << 20
+# The index has at least this many partitions, so that small inputs spread as well.
+LEAST_BUCKETS = 64
 # Texts hashed together; an index entry numbers them with 16 bits.
 RUN_BYTES = 8 << 20
 RUN_TEXTS = 1 << 16
@@ -35,6 +37,9 @@ RUN_TEXTS = 1 << 16
 BLOCK_NGRAMS = 1 << 18
 _HASH_BITS = 48
 
+# From a text column to runs of texts: the first one's index, and the sorted set of each.
+SetsOf = Callable[[pa.Array], Iterator[tuple[int, list[np.ndarray]]]]
+
 
 def ngram_sets(texts: pa.Array, run_bytes: int = RUN_BYTES) -> Iterator[tuple[int, list[np.ndarray]]]:
     """Sorted distinct n-gram hashes of each text, a run of texts at a time."""
@@ -67,12 +72,12 @@ def describe_sets(documents: DataFrame) -> DataFrame:
     return plain.mapInArrow(describe, "doc_id long, set_key long, n_shingles long")
 
 
-def index_entries(documents: DataFrame, buckets: int) -> DataFrame:
+def index_entries(documents: DataFrame, buckets: int, sets_of: SetsOf) -> DataFrame:
     """N-gram hashes by bucket: packed entries of hash and owner, and the owners' set keys."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, sets in ngram_sets(batch["text"]):
+            for _, sets in sets_of(batch["text"]):
                 # Copies within the run are indexed once.
                 named = {set_key(s): s for s in sets if len(s)}
                 if not named:
@@ -271,6 +276,56 @@ def join_blocks(table: pa.Table) -> pa.Table:
     return pa.table({"set_key": keys[linked], "n_links": links[linked], "linked_key": keys[root[linked]]})
 
 
+def index_buckets(documents: DataFrame) -> int:
+    """Partitions of the index: more for more text, so that each fits a task."""
+    text_size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    partitions = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(LEAST_BUCKETS, partitions, -(-text_size // INDEX_BYTES))
+
+
+def entry_names(hashes: np.ndarray, buckets: int) -> np.ndarray:
+    """The names that an index of so many partitions gives to hashes."""
+    return (hashes >> np.uint64(16) << np.uint64(16)) | (hashes % np.uint64(buckets) & np.uint64(0xFFFF))
+
+
+def shared_ngrams(documents: DataFrame, buckets: int, sets_of: SetsOf = ngram_sets) -> DataFrame:
+    """For each distinct set, in parts: the members that other sets hold too, and by how many."""
+    schema = "set_key long, n_shared long, ngrams binary, holders binary"
+    return index_entries(documents, buckets, sets_of).groupBy("bucket").applyInArrow(find_shared, schema)
+
+
+def neighbourhoods(candidates: DataFrame) -> DataFrame:
+    """Add the ``component`` of sets connected by members of their ``prefix``; drop the others."""
+    met = candidates.select("set_key", F.explode("prefix").alias("ngram"))
+    hubs = met.groupBy("ngram").agg(F.min("set_key").alias("hub"), F.count("*").alias("n")).filter("n > 1")
+    meetings = met.join(stored(hubs.select("ngram", "hub"), "ngram-hubs"), "ngram")
+    near = connected_components(meetings.select(F.col("set_key").alias("a"), F.col("hub").alias("b")))
+    return candidates.drop("prefix").join(near.withColumnRenamed("node", "set_key"), "set_key")
+
+
+def link_neighbourhoods(placed: DataFrame) -> DataFrame:
+    """Links (``set_key``, ``n_links``, ``linked_key``) among the sets of each ``component``.
+
+    Large neighbourhoods are cut into blocks, and every two blocks are compared by a task.
+    """
+    blocks = placed.groupBy("component").agg(F.ceil(F.sum("n_shared") / BLOCK_NGRAMS).cast("int").alias("blocks"))
+    placed = placed.join(stored(blocks, "neighbourhoods"), "component")
+    block = F.pmod(F.xxhash64("set_key"), F.col("blocks")).cast("int")
+    dealt = placed.withColumn("block", block).withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
+    dealt = dealt.select(
+        "component",
+        F.least("block", "other").alias("first"),
+        F.greatest("block", "other").alias("second"),
+        (F.col("block") > F.col("other")).cast("int").alias("side"),
+        "set_key",
+        "n_shingles",
+        "n_rows",
+        "ngrams",
+    )
+    compared = dealt.groupBy("component", "first", "second")
+    return stored(compared.applyInArrow(join_blocks, "set_key long, n_links long, linked_key long"), "similar-links")
+
+
 def link_similar(documents: DataFrame) -> DataFrame:
     """For every row: ``doc_id``, ``n_shingles``, ``n_links`` and ``component_id``.
 
@@ -281,15 +336,10 @@ def link_similar(documents: DataFrame) -> DataFrame:
     with nothing.  Null ids count as rows but never name a component, unless no other id
     is there.  Other columns are ignored.
     """
-    spark = documents.sparkSession
     described = stored(describe_sets(documents), "ngram-sets")
     sets = described.filter("n_shingles > 0").groupBy("set_key", "n_shingles").agg(F.count("*").alias("n_rows"))
 
-    text_size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-text_size // INDEX_BYTES))
-    shared_schema = "set_key long, n_shared long, ngrams binary, holders binary"
-    shared = index_entries(documents, buckets).groupBy("bucket").applyInArrow(find_shared, shared_schema)
-    gathered = shared.groupBy("set_key").agg(
+    gathered = shared_ngrams(documents, index_buckets(documents)).groupBy("set_key").agg(
         F.sum("n_shared").alias("n_shared"), F.collect_list(F.struct("ngrams", "holders")).alias("pieces")
     )
     likely = gathered.join(sets, "set_key").filter(F.col("n_shared") * 100 >= F.col("n_shingles") * PERCENT_SHARED)
@@ -301,30 +351,7 @@ def link_similar(documents: DataFrame) -> DataFrame:
         "similar-candidates",
     )
 
-    met = candidates.select("set_key", F.explode("prefix").alias("ngram"))
-    hubs = met.groupBy("ngram").agg(F.min("set_key").alias("hub"), F.count("*").alias("n")).filter("n > 1")
-    meetings = met.join(stored(hubs.select("ngram", "hub"), "ngram-hubs"), "ngram")
-    near = connected_components(meetings.select(F.col("set_key").alias("a"), F.col("hub").alias("b")))
-
-    placed = candidates.drop("prefix").join(near.withColumnRenamed("node", "set_key"), "set_key")
-    blocks = placed.groupBy("component").agg(F.ceil(F.sum("n_shared") / BLOCK_NGRAMS).cast("int").alias("blocks"))
-    placed = placed.join(stored(blocks, "neighbourhoods"), "component")
-    block = F.pmod(F.xxhash64("set_key"), F.col("blocks")).cast("int")
-    dealt = placed.withColumn("block", block).withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
-    dealt = dealt.select(
-        "component",
-        F.least("block", "other").alias("first"),
-        F.greatest("block", "other").alias("second"),
-        (F.col("block") > F.col("other")).cast("int").alias("side"),
-        "set_key",
-        "n_shingles",
-        "n_rows",
-        "ngrams",
-    )
-    links = stored(
-        dealt.groupBy("component", "first", "second").applyInArrow(join_blocks, "set_key long, n_links long, linked_key long"),
-        "similar-links",
-    )
+    links = link_neighbourhoods(neighbourhoods(candidates))
 
     groups = connected_components(links.select(F.col("set_key").alias("a"), F.col("linked_key").alias("b")))
     totals = links.groupBy("set_key").agg(F.sum("n_links").alias("others"))
