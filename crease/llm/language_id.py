@@ -25,6 +25,9 @@ from crease.sources.tables import read_table
 
 UNDETERMINED = "und"
 TRIGRAM_BITS = 16
+NEUTRAL = 1 << TRIGRAM_BITS
+_SPOKEN = np.zeros(256, bool)
+_SPOKEN[[32, *range(65, 91), *range(97, 123), *range(128, 256)]] = True
 # Labelled texts that the trigram model is fitted on: a bounded sample for each language.
 SAMPLE_PER_LANGUAGE = 400
 # Neighbouring trigrams depend on each other, so a text counts as at most this many.
@@ -39,10 +42,17 @@ SUFFIX_LANGUAGE = {"de": "de", "at": "de", "fr": "fr", "es": "es", "mx": "es", "
 
 
 def trigrams(data: np.ndarray) -> np.ndarray:
-    """Hashed byte trigrams, A-Z in lower case."""
+    """Hashed trigrams of letters and blanks, A-Z in lower case.
+
+    Trigrams with a digit or another sign have the number ``NEUTRAL``: numbers, addresses
+    and codes say nothing about the language around them.
+    """
     low = _LOWER[data].astype(np.uint32)
     code = (low[:-2] << np.uint32(16)) | (low[1:-1] << np.uint32(8)) | low[2:]
-    return (code * np.uint32(2654435761)) >> np.uint32(32 - TRIGRAM_BITS)
+    spoken = _SPOKEN[data]
+    return np.where(
+        spoken[:-2] & spoken[1:-1] & spoken[2:], (code * np.uint32(2654435761)) >> np.uint32(32 - TRIGRAM_BITS), NEUTRAL
+    )
 
 
 def fit_trigrams(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> tuple[list[str], np.ndarray]:
@@ -59,10 +69,12 @@ def fit_trigrams(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -
         counts = np.full(1 << TRIGRAM_BITS, 0.02)
         for row in sample:
             found = trigrams(np.frombuffer(row.text.encode(), np.uint8))
+            found = found[found != NEUTRAL]
             counts += np.bincount(found, minlength=len(counts)) / max(1, len(found)) * 1000
         logs.append(np.log(counts / counts.sum()))
     logs.append(np.full(1 << TRIGRAM_BITS, -TRIGRAM_BITS * np.log(2)))
-    return [*names, UNDETERMINED], np.array(logs, np.float32).T.copy()
+    model = np.append(np.array(logs, np.float32), np.zeros((len(logs), 1), np.float32), axis=1)
+    return [*names, UNDETERMINED], model.T.copy()
 
 
 def text_evidence(records: DataFrame, model: np.ndarray) -> DataFrame:
@@ -82,11 +94,13 @@ def text_evidence(records: DataFrame, model: np.ndarray) -> DataFrame:
                 continue
             found = trigrams(body)
             ends = np.minimum(np.maximum(bounds[1:] - 2, bounds[:-1]), len(found))
-            counts = ends - np.minimum(bounds[:-1], len(found))
+            starts = np.minimum(bounds[:-1], len(found))
+            telling = np.concatenate([[0], np.cumsum(found != NEUTRAL)])
+            counts = telling[ends] - telling[starts]
             sums = np.empty((high - low, logs.shape[1]))
             for k in range(logs.shape[1]):
                 total = np.concatenate([[0.0], np.cumsum(logs[found, k], dtype=np.float64)])
-                sums[:, k] = total[ends] - total[np.minimum(bounds[:-1], len(found))]
+                sums[:, k] = total[ends] - total[starts]
             weight = np.minimum(counts, TEXT_WEIGHT) / np.maximum(counts, 1)
             rows.append(sums * weight[:, None])
         return pa.array(list(np.concatenate(rows)) if rows else [], pa.list_(pa.float64()))
@@ -140,7 +154,7 @@ def identify_languages(records: DataFrame, labelled: DataFrame, per_language: in
     ``records`` has ``text``, ``declared`` (a language code), ``suffix`` (last label of
     the address) and ``host``, each of which may be null and then says nothing; other
     columns are kept, but for ``evidence``, ``share``, ``domain`` and ``prior``.  A text
-    that is null or shorter than three bytes is judged by the other evidence.  Rejected
+    that is null or has no three letters in a row is judged by the other evidence.  Rejected
     are records whose most likely language is ``und``.
     """
     languages, model = fit_trigrams(labelled, per_language)
