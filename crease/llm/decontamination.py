@@ -22,9 +22,11 @@ from crease.llm.words import runs, shingles, split_words, text_bytes
 from crease.sources.tables import read_table
 
 SEED_WORDS = 3
-# An n-gram is rare if at most this share of the documents holds it, or if it is no more
-# frequent than the median of its item's n-grams that occur, so that every item keeps seeds.
+# An n-gram is rare if at most this share of the documents holds it, or if it is at most so
+# many times as frequent as the median of its item's n-grams that occur: copies of an item,
+# however many, raise all of its n-grams alike.
 RARE_SHARE = 1e-4
+RARE_FACTOR = 4
 MATCH, MISMATCH, GAP = 2, -1, -1
 # Share of an item's best possible score that counts as a leak.
 LEAK_SCORE = 0.5
@@ -140,7 +142,7 @@ def rare_ngrams(items: Items, spread: np.ndarray, n_documents: int) -> np.ndarra
     for ngrams in of_item.values():
         own = spread[ngrams]
         if own.any():
-            rare[np.array(ngrams)[own <= np.median(own[own > 0])]] = True
+            rare[np.array(ngrams)[own <= RARE_FACTOR * np.median(own[own > 0])]] = True
     return rare
 
 
