@@ -28,11 +28,12 @@ def _as_rows(agg: DataFrame, names: list[str]) -> DataFrame:
 
 
 def _count_in(arr: Column, pred) -> Column:
-    return F.size(F.filter(arr, pred))
+    """How many elements meet the condition; none in a null array."""
+    return F.coalesce(F.size(F.filter(arr, pred)), F.lit(0))
 
 
 def _sum_over(arr: Column, fn) -> Column:
-    return F.aggregate(arr, F.lit(0).cast("long"), lambda acc, x: acc + fn(x))
+    return F.coalesce(F.aggregate(arr, F.lit(0).cast("long"), lambda acc, x: acc + fn(x)), F.lit(0))
 
 
 COMPLETENESS_CHECKS = [
@@ -52,14 +53,14 @@ def completeness_checks(cur: DataFrame, legacy_players: DataFrame, legacy_teams:
         F.count_if(F.col("format").isNull() | (F.col("format") == "")).alias("matches_missing_format"),
         F.sum(_count_in(inn, lambda x: x["batting_team"]["name"].isNull() | x["bowling_team"]["name"].isNull()))
         .alias("innings_missing_teams"),
-        F.sum(_sum_over(inn, lambda x: F.size(F.filter(x["batting"], lambda c: c["player"]["name"].isNull()))))
+        F.sum(_sum_over(inn, lambda x: _count_in(x["batting"], lambda c: c["player"]["name"].isNull())))
         .alias("batting_missing_player"),
-        F.sum(_sum_over(inn, lambda x: F.size(F.filter(x["bowling"], lambda c: c["player"]["name"].isNull()))))
+        F.sum(_sum_over(inn, lambda x: _count_in(x["bowling"], lambda c: c["player"]["name"].isNull())))
         .alias("bowling_missing_player"),
-        F.sum(_sum_over(inn, lambda x: F.size(F.filter(
+        F.sum(_sum_over(inn, lambda x: _count_in(
             x["deliveries"],
             lambda d: d["striker"]["name"].isNull() | d["non_striker"]["name"].isNull() | d["bowler"]["name"].isNull(),
-        )))).alias("deliveries_missing_players"),
+        ))).alias("deliveries_missing_players"),
         F.count_if(F.col("series_name").isNotNull() & F.col("start_date").isNull()).alias("series_missing_season"),
     )
     venues = (

@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crease.functions.similarity import block_ratio_udf, max_segment_length, segments, substrings
+from crease.operators.graph import connected_components
 from crease.functions.text import fold, lower_spaces
 from crease.functions.cricket import iso_date
-from crease.session import ensure_checkpoint_dir
 
 
 def similarity_candidates(old: DataFrame, new: DataFrame, threshold: float = 0.9) -> DataFrame:
@@ -105,32 +105,6 @@ def missing_matches(legacy_matches: DataFrame, docs: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------- clusters
 
 
-def connected_components(spark: SparkSession, vertices: DataFrame, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """Label every vertex with the smallest vertex of its connected component.
-
-    ``vertices`` has one orderable column ``v``; ``edges`` has ``src`` and ``dst``.
-    Each round lets every vertex take the smallest label among itself and its
-    neighbours; it stops when no label changes.  Labels are checkpointed each round
-    so the plan does not grow with the number of rounds.
-    """
-    ensure_checkpoint_dir(spark)
-    und = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    und = und.where(F.col("src") != F.col("dst")).distinct().checkpoint()
-    labels = vertices.select("v", F.col("v").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        offered = und.join(labels.withColumnRenamed("v", "src"), "src").select(F.col("dst").alias("v"), "label")
-        new_labels = (
-            labels.unionByName(offered).groupBy("v").agg(F.min("label").alias("label")).checkpoint()
-        )
-        changed = new_labels.join(labels.withColumnRenamed("label", "old"), "v").where(
-            F.col("label") != F.col("old")
-        ).limit(1).count()
-        labels = new_labels
-        if changed == 0:
-            break
-    return labels
-
-
 def player_identity_clusters(
     spark: SparkSession, legacy_players: DataFrame, feed_players: DataFrame, threshold: float = 0.9
 ) -> DataFrame:
@@ -152,13 +126,13 @@ def player_identity_clusters(
     # The group vertex ranks after every record, so it never names a cluster that has records.
     hub = F.struct(F.lit(2).alias("r"), F.xxhash64("k", "born_date").alias("i"))
     group_edges = groups.select("src", hub.alias("dst"))
-    hubs = group_edges.select(F.col("dst").alias("v")).distinct()
     best = player_mapping_candidates(legacy_players, feed_players, threshold)
     match_edges = best.select(rec(1, "legacy_player_id").alias("src"), rec(0, "feed_player_id").alias("dst"))
-    vertices = legacy_v.unionByName(feed_v).unionByName(hubs).distinct()
-    labels = connected_components(spark, vertices, group_edges.unionByName(match_edges))
-    records = labels.where(F.col("v.r") < 2)
-    return records.select(
+    vertices = legacy_v.unionByName(feed_v).distinct()
+    edges = group_edges.unionByName(match_edges).select(F.col("src").alias("a"), F.col("dst").alias("b"))
+    linked = connected_components(edges).select(F.col("node").alias("v"), F.col("component").alias("label"))
+    labels = vertices.join(linked, "v", "left").select("v", F.coalesce("label", "v").alias("label"))
+    return labels.select(
         F.when(F.col("v.r") == 0, "feed").otherwise("legacy").alias("source"),
         F.col("v.i").alias("record_id"),
         F.concat(

@@ -131,14 +131,17 @@ def upsert(target: DataFrame, incoming: DataFrame, keys: list[str], update_cols:
     inc = latest_per_key(incoming.select(*keys, *update_cols, *order_by), keys, order_by).select(
         *keys, *[F.col(c).alias(f"_in_{c}") for c in update_cols], F.lit(True).alias("_hit")
     )
-    joined = target.join(inc, keys, "left")
+    renamed = inc.withColumnsRenamed({k: f"_key_{k}" for k in keys})
+    same = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_key_{k}")) for k in keys])
+    joined = target.join(renamed, same, "left")
     hit = F.coalesce(F.col("_hit"), F.lit(False))
     merged = joined.select(
         *[F.when(hit, F.col(f"_in_{c}")).otherwise(F.col(c)).alias(c) if c in update_cols else F.col(c)
           for c in target.columns],
         F.when(hit, F.lit("updated")).otherwise(F.lit("kept")).alias("origin"),
     )
-    inserted = inc.join(target.select(*keys).distinct(), keys, "left_anti").select(
+    known = target.select(*[F.col(k).alias(f"_key_{k}") for k in keys]).distinct()
+    inserted = inc.join(known, same, "left_anti").select(
         *[F.col(c) if c in keys else (F.col(f"_in_{c}") if c in update_cols else F.lit(None)).cast(t).alias(c)
           for c, t in target.dtypes],
         F.lit("inserted").alias("origin"),
@@ -288,13 +291,19 @@ WAREHOUSE_KEYS = {
 }
 
 
-def merge_table(stored: DataFrame | None, incoming: DataFrame, keys: list[str]) -> DataFrame:
-    """Stored rows merged with incoming rows by key; the row of the newest document wins.
+def merge_table(
+    stored: DataFrame | None, incoming: DataFrame, keys: list[str], versions: DataFrame | None = None
+) -> DataFrame:
+    """Stored rows merged with incoming rows by key; a match's newest document wins as a whole.
 
-    Tables without a version (dimensions) keep one row per key.  Null key parts
-    group together, so a reload of the same rows is a no-op.
+    ``versions`` are the merged matches: rows of their other documents go, so that what a
+    correction withdraws doesn't stay, and an older document adds nothing.  Tables
+    without a version (dimensions) keep one row per key.  Null key parts group together,
+    so a reload of the same rows is a no-op.
     """
     both = incoming if stored is None else stored.unionByName(incoming)
     if "fetched_at" in both.columns:
+        if versions is not None:
+            both = both.join(versions.select("match_key", "fetched_at", "doc_id"), ["match_key", "fetched_at", "doc_id"], "left_semi")
         return latest_per_key(both, keys, ["fetched_at", "doc_id"])
     return both.dropDuplicates(keys)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -81,17 +83,14 @@ def freshness(spark: SparkSession, root: str) -> DataFrame:
 
 def table_counts(spark: SparkSession, root: str) -> DataFrame:
     """Rows per input table; -1 for a table that is missing or cannot be read."""
-    parts = []
+    # Each table is counted by itself, as one damaged file would fail a common job.
+    counts = []
     for name in sorted(INPUT_TABLES):
         try:
-            df = read_table(spark, root, name)
-            parts.append(df.agg(F.count("*").alias("rows")).select(F.lit(name).alias("table_name"), "rows"))
-        except Exception:
-            parts.append(spark.range(1).select(F.lit(name).alias("table_name"), F.lit(-1).cast("long").alias("rows")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+            counts.append((name, read_table(spark, root, name).count()))
+        except (PySparkException, Py4JJavaError):
+            counts.append((name, -1))
+    return spark.createDataFrame(counts, "table_name string, rows long")
 
 
 def legacy_duplicate_players(spark: SparkSession, root: str) -> DataFrame:

@@ -46,7 +46,6 @@ def scorecard_refresh(spark: SparkSession, root: str) -> DataFrame:
     fetched = read_table(spark, root, "fetched_pages")
     pages.append_unseen(spark, pages.land_raw_pages(fetched).drop("copies"), f"{work}/raw_pages")
     docs = X.extract_scorecards(fetched).drop("url", "warnings")
-    load_match_trees_into(spark, docs, f"{work}/warehouse")
     return load_match_trees_into(spark, docs, f"{work}/warehouse")
 
 
@@ -204,7 +203,8 @@ def _report(entity: str, extracted: DataFrame, checked: DataFrame, merged: DataF
         metric("errors", checked, ~F.col("valid")),
     ]
     if merged is not None:
-        parts += [metric("inserted", merged, F.col("origin") == "inserted"),
+        parts += [metric("errors", merged, F.col("origin") == "error"),
+                  metric("inserted", merged, F.col("origin") == "inserted"),
                   metric("updated", merged, F.col("origin") == "updated")]
     names = ["extracted", "transformed", "inserted", "updated", "errors"]
     wide = reduce(DataFrame.unionByName, parts).groupBy().pivot("metric", names).agg(F.sum("value"))
@@ -224,17 +224,25 @@ def load_feed_batch(spark: SparkSession, root: str, work: str, as_of: dt.date =
     store = TableStore(spark, f"{work}/feed")
     reports = []
 
+    record = F.xxhash64("payload_id", "pos")
+
+    def valid_records(rows: DataFrame, checked: DataFrame) -> DataFrame:
+        """The received records that break no rule; only these are loaded."""
+        valid = checked.where("valid").select(F.col("id").alias("_record")).distinct()
+        return rows.withColumn("_record", record).join(valid, "_record", "left_semi").drop("_record")
+
     teams_in = api.ingest_api_teams(payloads)
-    t_checked = C.conform_teams(_align(teams_in.withColumn("id", F.lit(None)), stored["teams"]))
-    judged = W.upsert_teams(stored["teams"], teams_in)
-    store.write("feed_teams", W.apply_team_upserts(stored["teams"], teams_in, judged))
+    t_checked = C.conform_teams(_align(teams_in.withColumn("id", record), stored["teams"]))
+    t_valid = valid_records(teams_in, t_checked)
+    judged = W.upsert_teams(stored["teams"], t_valid)
+    store.write("feed_teams", W.apply_team_upserts(stored["teams"], t_valid, judged))
     t_merged = judged.select(F.when(F.col("action") == "insert", "inserted").when(F.col("action") == "update", "updated")
                              .otherwise("error").alias("origin"))
     reports.append(_report("teams", teams_in, t_checked, t_merged))
 
     players_in = api.ingest_api_players(payloads, "fetched_at")
-    p_checked = C.conform_players(_align(players_in.withColumn("id", F.lit(None)), stored["players"]))
-    p_merged = W.upsert_feed_players(stored["players"], players_in)
+    p_checked = C.conform_players(_align(players_in.withColumn("id", record), stored["players"]))
+    p_merged = W.upsert_feed_players(stored["players"], valid_records(players_in, p_checked))
     store.write("feed_players", p_merged)
     reports.append(_report("players", players_in, p_checked, p_merged))
 
@@ -261,10 +269,18 @@ def load_feed_batch(spark: SparkSession, root: str, work: str, as_of: dt.date =
     store.write("feed_balls", b_merged)
     reports.append(_report("balls", balls_in, b_checked, None))
 
-    for entity, conform in (("innings", C.conform_innings), ("stats", C.conform_player_stats)):
-        # The providers send no innings or per-match figures; the stored rows are re-validated.
-        empty = stored[entity].limit(0)
-        reports.append(_report(entity, empty, conform(empty), None))
+    received = (
+        ("innings", "received_innings", C.conform_innings, ["match_id", "inning_number"]),
+        ("stats", "received_player_stats", C.conform_player_stats, ["player_id", "match_id"]),
+    )
+    for entity, table, conform, keys in received:
+        rows = read_table(spark, root, table)
+        checked = conform(_align(rows.withColumn("id", F.col("receipt_id")), stored[entity]))
+        valid = rows.join(checked.where("valid").select(F.col("id").alias("receipt_id")), "receipt_id", "left_semi")
+        updated = [c for c in rows.columns if c in stored[entity].columns and c not in keys]
+        merged = W.upsert(stored[entity], valid, keys, updated, ["received_at", "receipt_id"])
+        store.write(f"feed_{entity}" if entity == "innings" else "feed_player_stats", merged)
+        reports.append(_report(entity, rows, checked, merged))
     return reduce(DataFrame.unionByName, reports)
 
 
@@ -277,9 +293,14 @@ def feed_update(spark: SparkSession, root: str) -> DataFrame:
     work = new_work_dir(spark, "feed_update")
     report = load_feed_batch(spark, root, work, as_of=dt.date(2026, 12, 31), days_back=7)
     report.write.mode("overwrite").parquet(f"{work}/load_report")
+    loaded = TableStore(spark, f"{work}/feed")
     window = M.filter_match_window(
-        read_table(spark, root, "feed_matches"), read_table(spark, root, "feed_innings"),
+        loaded.read("feed_matches"), loaded.read("feed_innings"),
         read_table(spark, root, "feed_balls"), as_of=dt.date(2026, 12, 31), days_back=7,
     )
     M.match_window_counts(window).write.mode("overwrite").parquet(f"{work}/window")
-    return Q.quality_score(feed_tables(spark, root), AS_OF)
+    names = {"teams": "feed_teams", "players": "feed_players", "matches": "feed_matches", "innings": "feed_innings",
+             "stats": "feed_player_stats"}
+    # The written ball table keeps only the scoring columns; its stored source is audited.
+    written = {entity: loaded.read(name).drop("origin") for entity, name in names.items()}
+    return Q.quality_score({**feed_tables(spark, root), **written}, AS_OF)

@@ -90,11 +90,14 @@ def load_match_trees_into(
     tables = W.warehouse_tables(cur)
     store = TableStore(spark, warehouse) if warehouse else None
     counts = []
+    matches = None
     for name, keys in W.WAREHOUSE_KEYS.items():
         stored = store.read(name) if store else None
-        merged = W.merge_table(stored, tables[name], keys)
+        merged = W.merge_table(stored, tables[name], keys, matches)
         if store is not None and not dry_run:
             merged = spark.read.parquet(store.write(name, merged))
+        if name == "matches":
+            matches = merged
         counts.append(merged.agg(F.count("*").alias("rows")).select(F.lit(name).alias("table_name"), "rows"))
     return reduce(DataFrame.unionByName, counts)
 
