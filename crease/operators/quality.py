@@ -44,6 +44,34 @@ COMPLETENESS_CHECKS = [
 ]
 
 
+# What each of the 23 audit checks counts.
+CHECK_DESCRIPTIONS = {
+    "matches_missing_venue": "matches without a venue",
+    "matches_missing_series": "matches without a series",
+    "matches_missing_format": "matches without a format",
+    "innings_missing_teams": "innings without a batting or bowling team",
+    "batting_missing_player": "batting cards without a player",
+    "bowling_missing_player": "bowling cards without a player",
+    "deliveries_missing_players": "deliveries without a striker, non-striker or bowler",
+    "players_missing_dob": "players without a birth date",
+    "teams_missing_country": "teams without a country",
+    "venues_missing_country": "venues without a country",
+    "series_missing_season": "series of matches without a start date",
+    "invalid_date_ranges": "matches that end before they start",
+    "seasons_invalid_dates": "seasons that end before they start",
+    "players_future_dob": "players born after the audit date",
+    "innings_total_mismatch": "innings runs differ from batting runs plus extras",
+    "bowling_overs_mismatch": "bowling overs differ from legal balls bowled",
+    "duplicate_source_keys": "source keys registered more than once",
+    "players_multiple_aliases": "players with more than two spellings",
+    "teams_multiple_aliases": "teams with more than two spellings",
+    "duplicate_matches": "matches with the same format, venue and teams within a day",
+    "duplicate_player_names": "namesakes born more than 30 days apart",
+    "similar_team_names": "teams of one country with similar names",
+    "similar_venue_names": "venues of one country with similar names",
+}
+
+
 def completeness_checks(cur: DataFrame, legacy_players: DataFrame, legacy_teams: DataFrame) -> DataFrame:
     """Eleven NULL counts over the warehouse built from current documents and legacy tables."""
     inn = F.col("innings")

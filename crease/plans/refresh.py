@@ -113,17 +113,6 @@ def feed_ball_load(spark: SparkSession, root: str) -> DataFrame:
 
 # --------------------------------------------------------------------------- audits
 
-CANONICAL_DESCRIPTIONS = {
-    "duplicate_matches": "matches with the same format, venue and teams within a day",
-    "duplicate_player_names": "namesakes born more than 30 days apart",
-    "similar_team_names": "teams of one country with similar names",
-    "similar_venue_names": "venues of one country with similar names",
-    "innings_total_mismatch": "innings runs differ from batting runs plus extras",
-    "bowling_overs_mismatch": "bowling overs differ from legal balls bowled",
-    "duplicate_source_keys": "source keys registered more than once",
-}
-
-
 def severity(count: str = "issue_count"):
     """Critical when the check name says missing, duplicate or mismatch; else a warning if it fired."""
     critical = F.col("check_name").rlike("missing|duplicate|mismatch")
@@ -132,7 +121,7 @@ def severity(count: str = "issue_count"):
 
 def _description():
     desc = F.lit(None).cast("string")
-    for name, text in CANONICAL_DESCRIPTIONS.items():
+    for name, text in Q.CHECK_DESCRIPTIONS.items():
         desc = F.when(F.col("check_name") == name, F.lit(text)).otherwise(desc)
     return desc
 

@@ -51,3 +51,10 @@ def test_loading_corrections_later_equals_loading_all_at_once(spark, data_dir, w
         a, b = (TableStore(spark, f"{work}/{side}").read(name) for side in "ab")
         a, b = (t.select(F.to_json(F.struct(*sorted(t.columns))).alias("row")) for t in (a, b))
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_every_audit_check_is_described(spark, data_dir):
+    from crease.plans.refresh import qa_audit
+
+    rows = qa_audit(spark, f"{data_dir}/sf0.001").collect()
+    assert len(rows) == 23 and all(r.description for r in rows)
