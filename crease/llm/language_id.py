@@ -59,13 +59,16 @@ def fit_trigrams(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -
     """Languages and the log-probabilities of trigrams in each, ``und`` last.
 
     ``labelled`` has ``text`` and ``language``; at most ``per_language`` texts of each
-    language are used, chosen by a hash of the text.
+    language are used, those whose hashes are the lowest.  The hashes are chosen first, so
+    that only the sample's own texts leave the executors, a repeated text once.
     """
     usable = labelled.filter("text is not null and language is not null")
     names = sorted(row.language for row in usable.select("language").distinct().collect())
     logs = []
     for name in names:
-        sample = usable.filter(F.col("language") == name).orderBy(F.xxhash64("text")).limit(per_language).collect()
+        own = usable.filter(F.col("language") == name).select("text", F.xxhash64("text").alias("place"))
+        places = own.select("place").distinct().orderBy("place").limit(per_language).collect()
+        sample = own.filter(F.col("place") <= places[-1].place).dropDuplicates(["place"]).collect()
         counts = np.full(1 << TRIGRAM_BITS, 0.02)
         for row in sample:
             found = trigrams(np.frombuffer(row.text.encode(), np.uint8))
