@@ -73,7 +73,8 @@ def fingerprint_udf(fields=FIELDS, chunk: int = CHUNK):
             found[k] = (high << 31) | low
         return pa.array(found)
 
-    return fingerprint
+    # Spark would repeat a deterministic function in the filters that it derives from joins.
+    return fingerprint.asNondeterministic()
 
 
 @F.arrow_udf(StringType())
