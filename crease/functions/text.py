@@ -17,10 +17,10 @@ import unicodedata
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Unicode blocks whose characters are folded: Latin-1 Supplement, Latin Extended A/B,
-# Greek and Cyrillic, Latin Extended Additional, General Punctuation and
-# superscripts, Alphabetic Presentation Forms (ligatures) and Halfwidth/Fullwidth
-# Forms.  Characters outside these blocks pass through unchanged.
+# Unicode blocks whose characters may fold to several others: Latin-1 Supplement, Latin
+# Extended A/B, Greek and Cyrillic, Latin Extended Additional, General Punctuation and
+# superscripts, Alphabetic Presentation Forms (ligatures) and Halfwidth/Fullwidth Forms.
+# Elsewhere, Korean syllables above all, a character that stands for several stays as it is.
 FOLDED_BLOCKS = (
     (0x00A0, 0x0250),
     (0x0370, 0x0530),
@@ -30,6 +30,9 @@ FOLDED_BLOCKS = (
     (0xFF00, 0xFF5F),
 )
 
+# No character above has a decomposition or is a combining mark.
+LAST_FOLDED = 0x2FFFF
+
 
 def fold_text(value: str | None) -> str | None:
     """Python reference of :func:`fold`: NFKD, marks removed, lower-cased, spaces collapsed."""
@@ -43,22 +46,18 @@ def fold_text(value: str | None) -> str | None:
 
 def _build_tables() -> tuple[str, str, list[tuple[str, str]]]:
     src, dst, deleted, expansions = [], [], [], []
-    for lo, hi in FOLDED_BLOCKS:
-        for cp in range(lo, hi):
-            ch = chr(cp)
-            if unicodedata.category(ch) == "Cn":
-                continue
-            decomposed = unicodedata.normalize("NFKD", ch)
-            base = "".join(c for c in decomposed if not unicodedata.combining(c))
-            if base == ch:
-                continue
-            if len(base) == 1:
-                src.append(ch)
-                dst.append(base)
-            elif not base:
-                deleted.append(ch)
-            else:
-                expansions.append((ch, base))
+    for cp in range(0x80, LAST_FOLDED + 1):
+        ch = chr(cp)
+        base = "".join(c for c in unicodedata.normalize("NFKD", ch) if not unicodedata.combining(c))
+        if base == ch:
+            continue
+        if len(base) == 1:
+            src.append(ch)
+            dst.append(base)
+        elif not base:
+            deleted.append(ch)
+        elif any(lo <= cp < hi for lo, hi in FOLDED_BLOCKS):
+            expansions.append((ch, base))
     # translate() deletes source characters that have no replacement, so the
     # characters that fold to nothing go last.
     return "".join(src + deleted), "".join(dst), expansions
@@ -80,8 +79,7 @@ def decompose(col: Column) -> Column:
     out = F.translate(col, _TRANSLATE_FROM, _TRANSLATE_TO)
     for ch, base in _EXPANSIONS:
         out = F.replace(out, F.lit(ch), F.lit(base))
-    # Marks that were already stored decomposed.
-    return F.regexp_replace(out, r"\p{Mn}+", "")
+    return out
 
 
 def fold(col: Column | str) -> Column:

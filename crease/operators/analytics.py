@@ -19,6 +19,8 @@ Design notes for large inputs:
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,7 +35,7 @@ from crease.functions.cricket import (
     overs_to_balls,
     safe_div,
 )
-from crease.functions.text import fold
+from crease.functions.text import fold, fold_text
 from crease.operators.documents import (
     batting_cards,
     bowling_cards,
@@ -61,6 +63,58 @@ def _inn(cur: DataFrame, *doc_cols: str | Column, fields: list[str] | None = Non
     return innings(base, *names)
 
 
+def performance_search(
+    cur: DataFrame, player: str | None = None, format: str | None = None, since: dt.date | None = None,
+    until: dt.date | None = None, team: str | None = None, opponent: str | None = None, venue: str | None = None,
+    match_key: str | None = None, limit: int | None = None,
+) -> DataFrame:
+    """Figures of every player in every match that passes the filters; None means any.
+
+    Text compares folded, and a missing value passes no filter that is set.  Filters on
+    the match apply before its cards are read.  With a ``limit``, the latest matches come
+    first.
+    """
+    def wanted(rows: DataFrame, filters: dict[str, str | None]) -> DataFrame:
+        for column, value in filters.items():
+            if value is not None:
+                rows = rows.where(F.col(column) == F.lit(fold_text(value)))
+        return rows
+
+    docs = cur.withColumns({
+        "start_date": iso_date("start_date"), "venue": fold("venue.name"),
+        "_format": fold("format"), "_match": fold("match_key"),
+    })
+    docs = wanted(docs, {"_format": format, "venue": venue, "_match": match_key})
+    if since is not None:
+        docs = docs.where(F.col("start_date") >= F.lit(since))
+    if until is not None:
+        docs = docs.where(F.col("start_date") <= F.lit(until))
+    inn = _inn(docs, "start_date", "venue", fields=["innings_no", "batting_team", "bowling_team", "batting", "bowling", "fielding"])
+
+    batting_side, bowling_side = fold("inn.batting_team.name"), fold("inn.bowling_team.name")
+    at_bat = ("start_date", "venue", batting_side.alias("team"), bowling_side.alias("opponent"))
+    in_field = ("start_date", "venue", bowling_side.alias("team"), batting_side.alias("opponent"))
+    measures = ("runs", "balls", "wickets", "runs_conceded", "catches", "stumpings", "run_outs")
+
+    def figures(cards: DataFrame, **found: str) -> DataFrame:
+        values = [(F.col(f"card.{found[m]}") if m in found else F.lit(None)).cast("long").alias(m) for m in measures]
+        return cards.select("match_key", "start_date", "team", "opponent", "venue", fold("card.player.name").alias("player"), *values)
+
+    rows = (
+        figures(batting_cards(inn, *at_bat), runs="runs", balls="balls")
+        .unionByName(figures(bowling_cards(inn, *in_field), wickets="wickets", runs_conceded="runs"))
+        .unionByName(figures(fielding_cards(inn, *in_field), catches="catches", stumpings="stumpings", run_outs="runouts"))
+        .where(F.col("player").isNotNull())
+    )
+    rows = wanted(rows, {"player": player, "team": team, "opponent": opponent})
+    per_match = rows.groupBy("match_key", "start_date", "team", "opponent", "venue", "player").agg(
+        *[F.coalesce(F.sum(m), F.lit(0)).cast("long").alias(m) for m in measures]
+    )
+    if limit is None:
+        return per_match
+    return per_match.orderBy(F.desc("start_date"), "match_key", "team", "player").limit(limit)
+
+
 def _ranked_top(df: DataFrame, order: list[Column], n: int) -> DataFrame:
     """The first n rows by ``order`` with a 1-based ``rank``; a distributed top-k."""
     top = df.orderBy(*order).limit(n)
@@ -202,7 +256,7 @@ def season_summary(cur: DataFrame) -> DataFrame:
     apart, so a NULL series at the series level stays distinct from the season total.
     """
     doc_cols = [F.substring("start_date", 1, 4).alias("season"), fold("series_name").alias("series")]
-    inn = innings(cur.select("doc_id", "match_key", "innings", *doc_cols), "season", "series")
+    inn = _inn(cur, *doc_cols, fields=["innings_no", "batting", "bowling"])
     none = F.lit(None).cast("int")
     bat = batting_cards(inn, "season", "series").select(
         "season", "series", fold("card.player.name").alias("player"),
@@ -241,7 +295,7 @@ def season_summary(cur: DataFrame) -> DataFrame:
 def series_leaders(cur: DataFrame, n: int = 3) -> DataFrame:
     """Top run scorers and wicket takers per series, dense-ranked (ties share a rank)."""
     s = cur.withColumn("series", fold("series_name")).where(F.col("series").isNotNull())
-    inn = innings(s.select("doc_id", "match_key", "innings", "series"), "series")
+    inn = _inn(s, "series", fields=["innings_no", "batting", "bowling"])
     bat = batting_cards(inn, "series").select(
         "series", fold("card.player.name").alias("player"),
         nz("card.runs").alias("runs"), F.lit(0).alias("wickets"),
@@ -330,7 +384,7 @@ def boundary_patterns(cur: DataFrame) -> DataFrame:
 
 def player_splits(cur: DataFrame) -> DataFrame:
     """Batting figures per player split by venue and by opposition (bowling side)."""
-    inn = innings(cur.select("doc_id", "match_key", "innings", fold("venue.name").alias("venue")), F.col("venue"))
+    inn = _inn(cur, fold("venue.name").alias("venue"), fields=["innings_no", "bowling_team", "batting"])
     cards = batting_cards(inn, "venue", fold("inn.bowling_team.name").alias("opposition"))
     both = cards.select(
         fold("card.player.name").alias("player"),
@@ -591,7 +645,7 @@ def scoring_extremes(cur: DataFrame, n: int = 3) -> DataFrame:
     The ranking windows are filtered to ``rank <= n``; Spark pushes that limit below
     the shuffle, so each task sends at most n rows per format.
     """
-    m = cur.where(F.size("innings") > 0).select(
+    m = prune_innings(cur, ["runs"]).where(F.size("innings") > 0).select(
         format_or_unknown("format").alias("format"), "match_key", _sum_runs().alias("total")
     )
     hi = m.withColumn(
@@ -614,7 +668,7 @@ def _two_innings(cur: DataFrame) -> DataFrame:
 
 def close_matches(cur: DataFrame, runs: int = 10, wickets: int = 2) -> DataFrame:
     """Two-innings matches that were tied, or won within ``runs`` runs or ``wickets`` wickets."""
-    m = _two_innings(cur).select(
+    m = _two_innings(prune_innings(cur, ["innings_no", "batting_team", "runs", "wickets"])).select(
         "match_key",
         F.col("result.result_type").alias("rt"),
         fold("result.winner.name").alias("winner"),
@@ -642,6 +696,7 @@ def close_matches(cur: DataFrame, runs: int = 10, wickets: int = 2) -> DataFrame
 
 def venue_profile(cur: DataFrame) -> DataFrame:
     """Per venue: matches, mean first-innings score, run rate and chasing win rate."""
+    cur = prune_innings(cur, ["innings_no", "batting_team", "runs", "overs"])
     firsts = F.filter("innings", lambda x: (x["innings_no"] == 1) & x["runs"].isNotNull())
     balls = F.aggregate(
         "innings", F.lit(0).cast("long"),
@@ -722,7 +777,8 @@ def dismissal_analysis(cur: DataFrame) -> DataFrame:
 def player_impact(cur: DataFrame) -> DataFrame:
     """A player's mean runs and wickets per card in matches their side won versus lost."""
     won = cur.where((F.col("result.result_type") == "win") & F.col("result.winner.name").isNotNull())
-    inn = innings(won.select("doc_id", "match_key", "innings", fold("result.winner.name").alias("winner")), "winner")
+    sides = ["innings_no", "batting_team", "bowling_team", "batting", "bowling"]
+    inn = _inn(won, fold("result.winner.name").alias("winner"), fields=sides)
     bat = batting_cards(inn, "winner", fold("inn.batting_team.name").alias("side")).select(
         fold("card.player.name").alias("player"),
         F.coalesce(F.col("side") == F.col("winner"), F.lit(False)).alias("in_win"),
@@ -810,7 +866,7 @@ def approx_distinct_players_by_season(cur: DataFrame, lg_k: int = 14) -> DataFra
 
 def approx_innings_score_quantiles(cur: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Median, 90th and 99th percentile innings totals per format (rank error <= 1/accuracy)."""
-    inn = innings(cur.select("doc_id", "match_key", "innings", format_or_unknown("format").alias("format")), "format")
+    inn = _inn(cur, format_or_unknown("format").alias("format"), fields=["runs"])
     r = inn.select("format", F.col("inn.runs").alias("runs")).where(F.col("runs").isNotNull())
     t = r.groupBy("format").agg(
         F.count("*").alias("innings"),

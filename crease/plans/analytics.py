@@ -6,10 +6,14 @@ match key and runs one report from :mod:`crease.operators.analytics`.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from crease.operators import analytics as A
+from crease.operators.corrections import match_corrections as corrections
 from crease.operators.documents import current_documents
+from crease.operators.fixtures import upcoming_matches as upcoming
 from crease.session import new_work_dir
 from crease.sources.sinks import overwrite_partitions, read_back, write_table
 from crease.sources.tables import read_table
@@ -31,6 +35,23 @@ def recent_matches(spark: SparkSession, root: str) -> DataFrame:
     return A.recent_matches(current_docs(spark, root), n=10)
 
 
+def performance_search(spark: SparkSession, root: str) -> DataFrame:
+    """All one-day performances from 2018 to 2025."""
+    return A.performance_search(
+        current_docs(spark, root), format="odi", since=dt.date(2018, 1, 1), until=dt.date(2025, 12, 31)
+    )
+
+
+def upcoming_matches(spark: SparkSession, root: str) -> DataFrame:
+    """Matches from July 2024 on, with the form of both sides by then."""
+    return upcoming(read_table(spark, root, "feed_matches"), read_table(spark, root, "feed_teams"), dt.date(2024, 7, 1))
+
+
+def match_corrections(spark: SparkSession, root: str) -> DataFrame:
+    """What later documents of a match changed, over the first and the late arrivals."""
+    return corrections(read_table(spark, root, "match_docs").unionByName(read_table(spark, root, "late_match_docs")))
+
+
 def career_stats(spark: SparkSession, root: str) -> DataFrame:
     """Compute career figures and write them as the career statistics table."""
     path = new_work_dir(spark, "career_stats")
