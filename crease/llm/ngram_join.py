@@ -37,8 +37,9 @@ RUN_TEXTS = 1 << 16
 BLOCK_NGRAMS = 1 << 18
 _HASH_BITS = 48
 
-# From a text column to runs of texts: the first one's index, and the sorted set of each.
-SetsOf = Callable[[pa.Array], Iterator[tuple[int, list[np.ndarray]]]]
+# From a text column to runs of texts: the name and the sorted set of each.  What has the
+# same name counts as one owner.
+SetsOf = Callable[[pa.Array], Iterator[tuple[list[int], list[np.ndarray]]]]
 
 
 def ngram_sets(texts: pa.Array, run_bytes: int = RUN_BYTES) -> Iterator[tuple[int, list[np.ndarray]]]:
@@ -58,6 +59,12 @@ def set_key(ngrams: np.ndarray) -> int:
     return int.from_bytes(hashlib.blake2b(ngrams.tobytes(), digest_size=8).digest(), "little", signed=True)
 
 
+def named_ngram_sets(texts: pa.Array) -> Iterator[tuple[list[int], list[np.ndarray]]]:
+    """N-gram sets under their own names, so that equal sets are one."""
+    for _, sets in ngram_sets(texts):
+        yield [set_key(s) for s in sets], sets
+
+
 def describe_sets(documents: DataFrame) -> DataFrame:
     """``doc_id``, ``set_key`` and ``n_shingles`` of every document."""
 
@@ -77,9 +84,9 @@ def index_entries(documents: DataFrame, buckets: int, sets_of: SetsOf) -> DataFr
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, sets in sets_of(batch["text"]):
+            for names, sets in sets_of(batch["text"]):
                 # Copies within the run are indexed once.
-                named = {set_key(s): s for s in sets if len(s)}
+                named = {name: s for name, s in zip(names, sets) if len(s)}
                 if not named:
                     continue
                 keys = np.array(list(named), np.int64)
@@ -288,7 +295,7 @@ def entry_names(hashes: np.ndarray, buckets: int) -> np.ndarray:
     return (hashes >> np.uint64(16) << np.uint64(16)) | (hashes % np.uint64(buckets) & np.uint64(0xFFFF))
 
 
-def shared_ngrams(documents: DataFrame, buckets: int, sets_of: SetsOf = ngram_sets) -> DataFrame:
+def shared_ngrams(documents: DataFrame, buckets: int, sets_of: SetsOf = named_ngram_sets) -> DataFrame:
     """For each distinct set, in parts: the members that other sets hold too, and by how many."""
     schema = "set_key long, n_shared long, ngrams binary, holders binary"
     return index_entries(documents, buckets, sets_of).groupBy("bucket").applyInArrow(find_shared, schema)

@@ -174,6 +174,18 @@ def test_planted_passages_are_found_and_others_not(spark, vocabulary):
     assert {r.doc_id for r in found.collect()} == planted
 
 
+def test_passages_of_texts_with_little_else(spark, vocabulary):
+    pick = random.Random(4)
+    words = lambda n: [pick.choice(vocabulary) for _ in range(n)]
+    texts = []
+    for _ in range(30):
+        passage = words(55)
+        texts += [" ".join([*words(5), *passage, *words(5)]) for _ in range(2)]
+    copied = " ".join(words(80))
+    found = repeated_passages.find_repeats(table(spark, [*texts, copied, copied]))
+    assert {r.doc_id for r in found.collect()} == set(range(len(texts)))
+
+
 def test_leaks_exact_and_edited(spark, vocabulary):
     pick = random.Random(5)
     items = [[pick.choice(vocabulary) for _ in range(40)] for _ in range(20)]
