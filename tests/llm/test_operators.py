@@ -186,6 +186,19 @@ def test_passages_of_texts_with_little_else(spark, vocabulary):
     assert {r.doc_id for r in found.collect()} == set(range(len(texts)))
 
 
+def test_passages_of_repeated_short_lines(spark, vocabulary):
+    pick = random.Random(6)
+    distinct = sorted(set(vocabulary))
+    texts = []
+    for k in range(40):
+        line = pick.sample(distinct, 1 + k % 4)
+        # Half of the passages go on with other words after some repeats.
+        passage = line * (60 // len(line)) if k % 8 < 4 else [*(line * (24 // len(line))), *pick.sample(distinct, 30)]
+        texts += [" ".join([*pick.sample(distinct, 40), *passage, *pick.sample(distinct, 40)]) for _ in range(2)]
+    found = repeated_passages.find_repeats(table(spark, texts))
+    assert {r.doc_id for r in found.collect()} == set(range(len(texts)))
+
+
 def test_leaks_exact_and_edited(spark, vocabulary):
     pick = random.Random(5)
     items = [[pick.choice(vocabulary) for _ in range(40)] for _ in range(20)]
