@@ -1,10 +1,10 @@
 """Personal data in texts: fixed forms, and identifiers learned from their surroundings.
 
 E-mail addresses, IP addresses, card and phone numbers are found by their form.  They
-seed a bootstrap for identifiers of other forms: the words before them and the shape of
-their characters make patterns; patterns and the tokens they match form a graph, on
-which scores go back and forth; tokens that trusted patterns match are added.  All of it
-is built from Spark's own functions.
+seed a bootstrap for identifiers of other forms: the one or two words before them make
+patterns, alone and with the shape of their characters; patterns and the tokens they match
+form a graph, on which scores go back and forth; tokens that trusted patterns match are
+added.  All of it is built from Spark's own functions.
 """
 
 from __future__ import annotations
@@ -57,14 +57,28 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def located(text: Column, pattern: str, finish: Callable[[Column], Column]) -> Column:
+def with_context(matches: Column) -> Column:
+    """Adds the text ``before`` each match, which reaches back over the two matches before it."""
+
+    def extend(match: Column, k: Column) -> Column:
+        last = F.get(matches, k - 1)
+        parts = (F.get(matches, k - 2)["value"], last["gap"], last["value"], match["gap"])
+        before = F.right(F.concat(*(F.coalesce(part, F.lit("")) for part in parts)), F.lit(CONTEXT_CHARS))
+        return F.struct(match["value"].alias("value"), match["gap"].alias("gap"), before.alias("before"))
+
+    return F.transform(matches, extend)
+
+
+def located(text: Column, pattern: str, finish: Callable[[Column], Column], context: bool = False) -> Column:
     """All matches in order, as ``finish`` turns arrays of them into results.
 
     A match has its ``value``, ``start`` and ``end`` in characters, and the text since the
-    match before it as ``gap``.  Positions are running sums, taken over blocks of matches
+    match before it as ``gap``; with ``context`` also the text ``before``.  Positions are running sums, taken over blocks of matches
     and then inside each block, so that texts with very many matches stay cheap.
     """
-    none = F.array().cast("array<struct<value: string, gap: string, start: int, end: int>>")
+    kept = ("value", "before") if context else ("value",)
+    fields = ", ".join(f"{name}: string" for name in kept)
+    none = F.array().cast(f"array<struct<{fields}, start: int, end: int>>")
 
     def length(match: Column) -> Column:
         return F.length(match["gap"]) + F.length(match["value"])
@@ -72,7 +86,7 @@ def located(text: Column, pattern: str, finish: Callable[[Column], Column]) -> C
     def place(state: Column, match: Column) -> Column:
         end = state["at"] + length(match)
         start = (end - F.length(match["value"])).alias("start")
-        item = F.struct(match["value"].alias("value"), match["gap"].alias("gap"), start, end.alias("end"))
+        item = F.struct(*(match[name].alias(name) for name in kept), start, end.alias("end"))
         return F.struct(end.alias("at"), F.concat(state["items"], F.array(item)).alias("items"))
 
     def place_block(block: Column, at: Column) -> Column:
@@ -92,6 +106,8 @@ def located(text: Column, pattern: str, finish: Callable[[Column], Column]) -> C
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     gaps = F.slice(F.split(text, pattern, -1), F.lit(1), F.size(found))
     matches = F.zip_with(found, gaps, lambda value, gap: F.struct(value.alias("value"), gap.alias("gap")))
+    if context:
+        matches = bind(matches, with_context)
     return bind(bind(matches, cut), place_all)
 
 
@@ -125,7 +141,7 @@ def find_by_form(documents: DataFrame) -> DataFrame:
 
 
 def find_tokens(found: DataFrame) -> DataFrame:
-    """Every word with a digit: where it stands, its pattern, and whether a known span covers it."""
+    """Every word with a digit: where it stands, its patterns, and whether a known span covers it."""
 
     known = F.concat(*KINDS)
 
@@ -137,7 +153,7 @@ def find_tokens(found: DataFrame) -> DataFrame:
                     m["start"].alias("start"),
                     m["end"].alias("end"),
                     m["value"].alias("value"),
-                    F.right(m["gap"], F.lit(CONTEXT_CHARS)).alias("before"),
+                    m["before"].alias("before"),
                     F.exists(near, lambda s: (s["start"] < m["end"]) & (s["end"] > m["start"])).alias("covered"),
                 ),
             )
@@ -147,16 +163,16 @@ def find_tokens(found: DataFrame) -> DataFrame:
         return F.when(F.size(items) > 0, bind(near, overlap)).otherwise(F.array().cast(TOKENS))
 
     searched = found.filter(F.col("text").rlike("[0-9]"))
-    rows = searched.select("text_key", F.explode(located(F.col("text"), TOKEN, lambda items: bind(items, finish))).alias("item"))
-    # Two words before, and the token's characters by class with repeats joined.
-    context = F.lower(F.regexp_extract("item.before", r"(\S+\s+\S+)\s+$", 1))
+    rows = searched.select("text_key", F.explode(located(F.col("text"), TOKEN, lambda items: bind(items, finish), context=True)).alias("item"))
+    # One and two words before, and the token's characters by class with repeats joined.
+    one, two = (F.lower(F.regexp_extract("item.before", rf"({words})\s+$", 1)) for words in (r"\S+", r"\S+\s+\S+"))
     letters = F.regexp_replace(F.regexp_replace("item.value", "[0-9]+", "9"), r"\p{L}+", "a")
     return rows.select(
         "text_key",
         F.col("item.start").alias("start"),
         F.col("item.end").alias("end"),
         F.xxhash64("item.value").alias("token"),
-        F.when(context != "", F.xxhash64(context, letters)).alias("pattern"),
+        F.array_compact(F.array(*(F.when(c != "", F.xxhash64(c, *shape)) for c in (one, two) for shape in ((), (letters,))))).alias("patterns"),
         "item.covered",
     )
 
@@ -166,17 +182,22 @@ def score_tokens(tokens: DataFrame, rounds: int = ROUNDS) -> DataFrame:
 
     A pattern is worth the mean score of its distinct tokens if at least
     ``LEAST_SUPPORT`` of that is there; a token is trusted if one of its patterns is right.
+    The patterns of one place say much the same, so only the best of them counts there.
     """
-    edges = tokens.filter("pattern is not null").groupBy("pattern", "token").agg(F.max("covered").alias("covered"))
+    edges = tokens.select("token", "covered", F.xxhash64("patterns").alias("place"), F.explode("patterns").alias("pattern"))
+    edges = edges.groupBy("pattern", "token", "place").agg(F.max("covered").alias("covered"))
     edges = stored(edges.withColumn("score", F.col("covered").cast("double")), "pattern-graph")
     for _ in range(rounds):
         worth = F.when(F.sum("score") >= LEAST_SUPPORT, F.avg("score")).otherwise(0.0)
-        patterns = stored(edges.groupBy("pattern").agg(worth.alias("worth")).filter("worth > 0"), "patterns")
-        doubt = F.sum(F.log(1 - 0.999 * F.col("worth")))
-        found = edges.join(patterns, "pattern").groupBy("token").agg((1 - F.exp(doubt)).alias("new_score"))
+        scores = edges.groupBy("pattern", "token").agg(F.max("score").alias("score"))
+        patterns = scores.groupBy("pattern").agg(worth.alias("worth"), F.count("*").alias("n")).filter("worth > 0")
+        matched = edges.join(stored(patterns, "patterns"), "pattern").groupBy("token", "place")
+        best = matched.agg(F.max(F.struct("worth", "n", "pattern")).alias("best")).select("token", "best").distinct()
+        doubt = F.sum(F.log(1 - 0.999 * F.col("best.worth")))
+        found = best.groupBy("token").agg((1 - F.exp(doubt)).alias("new_score"))
         edges = edges.join(stored(found, "pattern-tokens"), "token", "left")
         score = F.when(F.col("covered"), 1.0).otherwise(F.coalesce("new_score", F.lit(0.0)))
-        edges = stored(edges.withColumn("score", score).select("pattern", "token", "covered", "score"), "pattern-graph")
+        edges = stored(edges.withColumn("score", score).select("pattern", "token", "place", "covered", "score"), "pattern-graph")
     return edges.groupBy("token").agg(F.max("score").alias("score"))
 
 

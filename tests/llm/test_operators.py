@@ -159,6 +159,16 @@ def test_personal_data_by_form_and_by_context(spark):
     assert all(not r.context for k, r in found.items() if k < 9)
 
 
+def test_identifiers_of_new_forms_are_learned(spark):
+    # Names and numbers are made up for this test.
+    texts = [f"{who} has member number a{k}@b.cc" for k, who in enumerate(("she", "he", "it", "who", "one", "Ann", "Bob", "Cy"))]
+    texts += [f"ticket {k} of 9 c{k}@b.cc" for k in range(8)]
+    texts += ["our member number AB-123456 is new", "your number 77/x", "ticket 3 of 9 Z:55", "there were 40 of them"]
+    found = {r.doc_id: r for r in personal_data.find_personal_data(table(spark, texts)).collect()}
+    learned = {k: [texts[k][s.start : s.end] for s in r.context] for k, r in found.items() if r.context}
+    assert learned == {16: ["AB-123456"], 17: ["77/x"], 18: ["Z:55"]}
+
+
 def test_planted_passages_are_found_and_others_not(spark, vocabulary):
     pick = random.Random(8)
     words = lambda n: [pick.choice(vocabulary) for _ in range(n)]
