@@ -1,7 +1,8 @@
 """Training documents that hold passages of benchmark items, exact or edited.
 
-Short word n-grams of the items are looked up in every document.  Those that are rare in
-the corpus are seeds: they show where an item and a document may run side by side.  A
+Short word n-grams of the items are looked up in every document.  One that is rare in the
+corpus, or several of an item in about the same order, are seeds: they show where an item
+and a document may run side by side.  A
 Smith-Waterman alignment of the words around the seeds then scores how much of the item
 the document holds, so that changed, added and missing words only cost points.
 """
@@ -23,8 +24,8 @@ from crease.sources.tables import read_table
 
 SEED_WORDS = 3
 # An n-gram is rare if at most this share of the documents holds it, or if it is at most so
-# many times as frequent as the median of its item's n-grams that occur: copies of an item,
-# however many, raise all of its n-grams alike.
+# many times as frequent as the median of its item's n-grams that occur.  Others are seeds
+# only where another n-gram of the item stands near, as in copies that many documents hold.
 RARE_SHARE = 1e-4
 RARE_FACTOR = 4
 MATCH, MISMATCH, GAP = 2, -1, -1
@@ -33,6 +34,8 @@ LEAK_SCORE = 0.5
 # Benchmark text that is sent to the tasks at once; more takes further passes.
 BLOCK_BYTES = 16 << 20
 _FILTER_BITS = 22
+# Pairs of an n-gram in a document and its place in an item that are sorted at once.
+_PAIRS = 1 << 22
 
 LEAK_SCHEMA = "doc_id long, item_id long, score double, first_word int, last_word int"
 
@@ -99,12 +102,17 @@ def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int]:
     return best, end
 
 
+def slack(length):
+    """By how many words added or missing words may shift an item of such a length."""
+    return length // 4 + 4
+
+
 def windows(diagonals: list[int], length: int, first: int, last: int) -> list[tuple[int, int]]:
     """Parts of a document around the diagonals on which an item's seeds lie."""
-    slack = length // 4 + 4
+    around = slack(length)
     found: list[tuple[int, int]] = []
     for start in sorted(diagonals):
-        low, high = max(first, start - slack), min(last, start + length + slack)
+        low, high = max(first, start - around), min(last, start + length + around)
         if found and low <= found[-1][1]:
             found[-1] = (found[-1][0], max(high, found[-1][1]))
         else:
@@ -112,6 +120,44 @@ def windows(diagonals: list[int], length: int, first: int, last: int) -> list[tu
     return found
 
 
+class SeedFinder:
+    """Diagonals on which documents and items may run side by side."""
+
+    def __init__(self, items: Items, rare: np.ndarray):
+        self.rare = rare
+        self.counts = np.array([len(p) for p in items.places], np.int64)
+        self.firsts = np.cumsum(self.counts) - self.counts
+        self.item, self.offset = np.array([place for p in items.places for place in p], np.int64).T
+        self.slack = slack(np.array([len(w) for w in items.words], np.int64))
+
+    def find(self, texts: np.ndarray, words: np.ndarray, which: np.ndarray) -> Iterator[tuple[int, int, list[int]]]:
+        """Text, item and diagonals, from the text, word and index of each n-gram found, in order."""
+        total = np.concatenate([[0], np.cumsum(self.counts[which])])
+        low = 0
+        while low < len(which):
+            high = max(low + 1, int(np.searchsorted(total, total[low] + _PAIRS, "right")) - 1)
+            high = int(np.searchsorted(texts, texts[high - 1], "right"))
+            yield from self._find(texts[low:high], words[low:high], which[low:high])
+            low = high
+
+    def _find(self, texts: np.ndarray, words: np.ndarray, which: np.ndarray) -> Iterator[tuple[int, int, list[int]]]:
+        counts = self.counts[which]
+        hit = np.repeat(np.arange(len(which)), counts)
+        place = np.arange(len(hit)) + np.repeat(self.firsts[which] - np.cumsum(counts) + counts, counts)
+        item, diagonal = self.item[place], words[hit] - self.offset[place]
+        pair = texts[hit] * len(self.slack) + item
+        order = np.lexsort((diagonal, pair))
+        hit, item, diagonal, pair = hit[order], item[order], diagonal[order], pair[order]
+        near = (pair[1:] == pair[:-1]) & (hit[1:] != hit[:-1]) & (np.diff(diagonal) <= self.slack[item[1:]])
+        seed = self.rare[which[hit]]
+        seed[1:] |= near
+        seed[:-1] |= near
+        pair, diagonal = pair[seed], diagonal[seed]
+        pairs, starts = np.unique(pair, return_index=True)
+        for found, own in zip(pairs.tolist(), np.split(diagonal, starts[1:])):
+            yield *divmod(found, len(self.slack)), np.unique(own).tolist()
+
+
 def ngram_spread(documents: DataFrame, items) -> DataFrame:
     """In how many documents each known n-gram (by its index) occurs."""
 
@@ -133,7 +179,7 @@ def ngram_spread(documents: DataFrame, items) -> DataFrame:
 
 
 def rare_ngrams(items: Items, spread: np.ndarray, n_documents: int) -> np.ndarray:
-    """Whether each n-gram serves as a seed."""
+    """Whether each n-gram serves as a seed on its own."""
     rare = spread <= RARE_SHARE * n_documents
     of_item = defaultdict(list)
     for ngram, places in enumerate(items.places):
@@ -146,13 +192,13 @@ def rare_ngrams(items: Items, spread: np.ndarray, n_documents: int) -> np.ndarra
     return rare
 
 
-def align_documents(documents: DataFrame, items, seeds: np.ndarray) -> DataFrame:
-    """Best alignment of every document with every item that it shares a seed with, if a leak."""
+def align_documents(documents: DataFrame, items, rare: np.ndarray) -> DataFrame:
+    """Best alignment of every document with every item that it shares seeds with, if a leak."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bench = items.value
-        chosen = np.flatnonzero(seeds)
-        known = NgramFilter(bench.ngrams[chosen])
+        known = NgramFilter(bench.ngrams)
+        seeds = SeedFinder(bench, rare)
         for batch in batches:
             data, offsets = text_bytes(batch["text"])
             rows: list[tuple] = []
@@ -162,12 +208,7 @@ def align_documents(documents: DataFrame, items, seeds: np.ndarray) -> DataFrame
                 starts = np.searchsorted(words.text, np.arange(high - low + 1))
                 at, which = known.find(hashes)
                 texts = np.searchsorted(bounds, at, "right") - 1
-                diagonals = defaultdict(list)
-                for place, text, ngram in zip(at.tolist(), texts.tolist(), chosen[which].tolist()):
-                    word = int(starts[text]) + place - int(bounds[text])
-                    for item, offset in bench.places[ngram]:
-                        diagonals[text, item].append(word - offset)
-                for (text, item), found in diagonals.items():
+                for text, item, found in seeds.find(texts, starts[texts] + at - bounds[texts], which):
                     first, last = int(starts[text]), int(starts[text + 1])
                     best = best_leak(bench.words[item], words.hashes, windows(found, len(bench.words[item]), first, last))
                     if best:

@@ -223,6 +223,17 @@ def test_leaks_exact_and_edited(spark, vocabulary):
     assert found == {(k, k % 20) for k in range(40)}
 
 
+def test_leaks_of_one_edited_copy_in_many_documents(spark, vocabulary):
+    pick = random.Random(9)
+    item = pick.sample(sorted(set(vocabulary)), 40)
+    edited = ["changed" if k % 5 == 2 else word for k, word in enumerate(item)]
+    around = lambda: [pick.choice(vocabulary) for _ in range(60)]
+    texts = [" ".join([*around(), *passage, *around()]) for passage in [item, *[edited] * 30]]
+    bench = spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")
+    found = decontamination.find_leaks(table(spark, [*texts, " ".join(around())]), bench)
+    assert {r.doc_id for r in found.collect()} == set(range(31))
+
+
 def test_languages_on_held_out_documents(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
     half = F.pmod(F.xxhash64("doc_id"), F.lit(2))
