@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +26,7 @@ LENGTH = 400
 CHARACTER = 8
 SHALLOW = 4 * CHARACTER
 # Texts are worked on in portions of about this many bytes, of which longer ones take several.
-PORTION = 1 << 20
+PORTION = 1 << 18
 # Differing pieces of one anchor that are sorted in one group; those of more frequent anchors
 # are told apart string by string.
 GROUP_PIECES = 256
@@ -225,26 +226,32 @@ def truth_ranges(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
 
 
-def sorted_ranges(batch: pa.RecordBatch, length: int) -> pa.RecordBatch:
+def sorted_ranges(batch: pa.RecordBatch, length: int) -> Iterator[pa.RecordBatch]:
     """Repeated strings in the pieces of whole groups, as ranges of their first bytes."""
-    members = batch["members"].flatten()
     sizes = batch["members"].value_lengths().to_numpy()
-    contents = members.field("content").to_pylist()
-    flags = sort_suffixes(np.repeat(np.arange(len(sizes)), sizes), contents, length)
-    ends = np.cumsum([len(c) for c in contents]) if contents else np.zeros(0, np.int64)
-    # The last strings of a piece start before its end, so no range goes on into the next.
-    low, high = truth_ranges(flags)
-    owner = np.searchsorted(ends, low, "right")
-    begin = np.concatenate([[0], ends])[owner].astype(np.int64)
-    return pa.RecordBatch.from_arrays(
-        [
-            batch["anchor"].take(pa.array(np.repeat(np.arange(len(sizes)), sizes)[owner])),
-            members.field("piece").take(pa.array(owner)),
-            pa.array((low - begin).astype(np.int32)),
-            pa.array((high - begin).astype(np.int32)),
-        ],
-        names=["anchor", "piece", "low", "high"],
-    )
+    bounds = np.concatenate([[0], np.cumsum(sizes)])
+    members = batch["members"].flatten()
+    n_bytes = np.concatenate([[0], np.cumsum(pc.binary_length(members.field("content")).to_numpy())])
+    # Groups are sorted together in portions, each group in one of them.
+    for low, high in runs(n_bytes[bounds], PORTION):
+        own = members.slice(bounds[low], bounds[high] - bounds[low])
+        groups = np.repeat(np.arange(low, high), sizes[low:high])
+        contents = own.field("content").to_pylist()
+        flags = sort_suffixes(groups, contents, length)
+        ends = np.cumsum([len(c) for c in contents])
+        # The last strings of a piece start before its end, so no range goes on into the next.
+        first, last = truth_ranges(flags)
+        owner = np.searchsorted(ends, first, "right")
+        begin = np.concatenate([[0], ends])[owner].astype(np.int64)
+        yield pa.RecordBatch.from_arrays(
+            [
+                batch["anchor"].take(pa.array(groups[owner])),
+                own.field("piece").take(pa.array(owner)),
+                pa.array((first - begin).astype(np.int32)),
+                pa.array((last - begin).astype(np.int32)),
+            ],
+            names=["anchor", "piece", "low", "high"],
+        )
 
 
 def single_strings(batch: pa.RecordBatch, length: int) -> Iterator[pa.RecordBatch]:
