@@ -27,9 +27,9 @@ CHARACTER = 8
 SHALLOW = 4 * CHARACTER
 # Texts are worked on in portions of about this many bytes, of which longer ones take several.
 PORTION = 1 << 18
-# Differing pieces of one anchor that are sorted in one group; those of more frequent anchors
-# are told apart string by string.
-GROUP_PIECES = 256
+# Differing pieces of one anchor that are sorted in one group, about 10 MB; those of more
+# frequent anchors are spread over the cluster and told apart string by string.
+GROUP_PIECES = 1 << 14
 PLACE = (1 << 31) - 1
 
 PLACES_SCHEMA = "name binary, anchor long, piece long, windows int, starts array<int>"
@@ -185,28 +185,28 @@ def sort_suffixes(groups: np.ndarray, contents: list[bytes], length: int) -> np.
     """
     sizes = np.array([len(c) for c in contents], np.int64)
     ends = np.cumsum(sizes)
-    body = np.frombuffer(b"".join(contents) + bytes(CHARACTER), np.uint8)
-    characters = np.zeros(len(body) - CHARACTER, np.uint64)
-    for k in range(CHARACTER):
-        characters = (characters << np.uint64(8)) | body[k : k + len(characters)]
-    piece = np.repeat(np.arange(len(sizes)), sizes)
-    suffix = np.flatnonzero(ends[piece] - np.arange(len(piece)) >= length)
+    body = np.frombuffer(b"".join(contents), np.uint8)
+    piece = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
+    places = np.arange(len(piece), dtype=np.int32)
+    suffix = np.flatnonzero(ends[piece] - places >= length).astype(np.int32)
     group = groups[piece[suffix]]
     for depth in range(0, min(SHALLOW, length - CHARACTER + 1), CHARACTER):
-        order = np.lexsort((characters[suffix + depth], group))
-        suffix, group = suffix[order], group[order]
-        character = characters[suffix + depth]
+        character = np.zeros(len(suffix), np.uint64)
+        for k in range(depth, depth + CHARACTER):
+            character = (character << np.uint64(8)) | body[suffix + k]
+        order = np.lexsort((character, group))
+        suffix, group, character = suffix[order], group[order], character[order]
         fresh = np.ones(len(suffix), bool)
         fresh[1:] = (group[1:] != group[:-1]) | (character[1:] != character[:-1])
         together = ~(fresh & np.append(fresh[1:], True))
-        suffix, group = suffix[together], np.cumsum(fresh)[together]
+        suffix, group = suffix[together], np.cumsum(fresh, dtype=np.int32)[together]
     # Suffixes with one and the same byte before them all agree one byte less than those
     # starting there.  So tries are only built where the bytes differ.
     opening = suffix == (ends - sizes)[piece[suffix]]
-    before = np.where(opening, -1 - suffix, body[suffix - 1].astype(np.int64))
+    before = np.where(opening, -1 - suffix, body[suffix - 1].astype(np.int32))
     first = np.flatnonzero(np.append(True, group[1:] != group[:-1])) if len(group) else np.empty(0, np.int64)
     bounds = np.append(first, len(group))
-    shared = np.zeros(len(piece), np.int64)
+    shared = np.zeros(len(piece), np.int32)
     known = np.ones(len(piece), bool)
     if len(first):
         alike = np.minimum.reduceat(before, first) == np.maximum.reduceat(before, first)
@@ -215,7 +215,6 @@ def sort_suffixes(groups: np.ndarray, contents: list[bytes], length: int) -> np.
             members = suffix[low:high]
             rests = [contents[p][at:] for p, at in zip(piece[members].tolist(), (members - (ends - sizes)[piece[members]]).tolist())]
             shared[members] = blind_trie(rests)
-    places = np.arange(len(piece))
     source = np.maximum.accumulate(np.where(known, places, 0))
     return shared[source] - (places - source) >= length
 
