@@ -207,11 +207,11 @@ def apply_team_upserts(feed_teams: DataFrame, incoming: DataFrame, judged: DataF
 # --------------------------------------------------------------------------- match trees
 
 
-def warehouse_tables(cur: DataFrame) -> dict[str, DataFrame]:
-    """The warehouse rows of the current documents, by table, keyed by folded natural keys.
+def fact_tables(cur: DataFrame) -> dict[str, DataFrame]:
+    """The fact rows of current documents, by table, keyed by folded natural keys.
 
-    Every row carries the ``fetched_at`` and ``doc_id`` of its document, so a merge
-    can let the newest document win.
+    Every row carries the ``fetched_at`` and ``doc_id`` of its document.  If a document
+    repeats a key, its last element counts.
     """
     docs = cur.select(
         "doc_id", "match_key", "source_match_key", "fetched_at", "format", "start_date", "end_date",
@@ -229,49 +229,62 @@ def warehouse_tables(cur: DataFrame) -> dict[str, DataFrame]:
         "day_night", "dl_method", "follow_on",
     )
     match_teams = (
-        docs.select("match_key", *ver, F.explode(F.slice("teams", 1, 2)).alias("t"))
-        .select("match_key", *ver, fold("t.name").alias("team"), F.lit(False).alias("is_home"))
+        docs.select("match_key", *ver, F.posexplode(F.slice("teams", 1, 2)).alias("at", "t"))
+        .select("match_key", *ver, "at", fold("t.name").alias("team"), F.lit(False).alias("is_home"))
         .where(F.col("team").isNotNull())
     )
     inn = innings(docs.select("doc_id", "match_key", "fetched_at", "innings"), "fetched_at")
     innings_rows = inn.select(
-        "match_key", *ver, F.col("inn.innings_no").alias("innings_no"),
+        "match_key", *ver, F.col("innings_pos").alias("at"), F.col("inn.innings_no").alias("innings_no"),
         fold("inn.batting_team.name").alias("batting_team"), fold("inn.bowling_team.name").alias("bowling_team"),
         F.col("inn.runs").alias("runs"), F.col("inn.wickets").alias("wickets"), F.col("inn.overs").alias("overs"),
         F.col("inn.declared").alias("declared"), F.col("inn.follow_on_enforced").alias("follow_on_enforced"),
     )
     bat = batting_cards(inn, "fetched_at").select(
-        "match_key", *ver, "innings_no", fold("card.player.name").alias("player"), "card.position", "card.runs",
+        "match_key", *ver, F.struct("innings_pos", "card_pos").alias("at"), "innings_no", fold("card.player.name").alias("player"), "card.position", "card.runs",
         "card.balls", "card.minutes", "card.fours", "card.sixes", "card.how_out",
         fold("card.bowler.name").alias("bowler"), fold("card.fielder.name").alias("fielder"),
     )
     bowl = bowling_cards(inn, "fetched_at").select(
-        "match_key", *ver, "innings_no", fold("card.player.name").alias("player"), "card.overs", "card.econ",
+        "match_key", *ver, F.struct("innings_pos", "card_pos").alias("at"), "innings_no", fold("card.player.name").alias("player"), "card.overs", "card.econ",
         "card.maidens", "card.runs", "card.wickets", "card.wides", "card.no_balls",
     )
     field = fielding_cards(inn, "fetched_at").select(
-        "match_key", *ver, "innings_no", fold("card.player.name").alias("player"),
+        "match_key", *ver, F.struct("innings_pos", "card_pos").alias("at"), "innings_no", fold("card.player.name").alias("player"),
         "card.catches", "card.stumpings", "card.runouts",
     )
     dels = deliveries(inn, "fetched_at").select(
-        "match_key", *ver, "innings_no", "d.over_no", "d.ball_no",
+        "match_key", *ver, F.struct("innings_pos", "delivery_pos").alias("at"), "innings_no", "d.over_no", "d.ball_no",
         fold("d.striker.name").alias("striker"), fold("d.non_striker.name").alias("non_striker"),
         fold("d.bowler.name").alias("bowler"), "d.runs_off_bat", "d.extras_bye", "d.extras_legbye",
         "d.extras_wide", "d.extras_noball", "d.extras_penalty", "d.wicket_type",
         fold("d.dismissal_player.name").alias("dismissal_player"),
     )
-    players = player_names(docs).select(fold("name").alias("name")).where(F.col("name").isNotNull()).distinct()
-    teams = team_names(docs).select(fold("name").alias("name")).where(F.col("name").isNotNull()).distinct()
-    venues = docs.select(fold("venue.name").alias("name")).where(F.col("name").isNotNull()).distinct()
-    seasons = docs.select(season.alias("name")).where(F.col("name").isNotNull()).distinct()
-    series = docs.select(fold("series_name").alias("name"), season.alias("season")).where(
-        F.col("name").isNotNull()
-    ).distinct()
-    return {
-        "venues": venues, "teams": teams, "players": players, "seasons": seasons, "series": series,
-        "matches": matches, "match_teams": match_teams, "innings": innings_rows,
-        "batting_innings": bat, "bowling_innings": bowl, "fielding_innings": field, "deliveries": dels,
+    repeated = {
+        "match_teams": match_teams, "innings": innings_rows, "batting_innings": bat, "bowling_innings": bowl,
+        "fielding_innings": field, "deliveries": dels,
     }
+    last = {name: latest_per_key(rows, WAREHOUSE_KEYS[name], ["at"]).drop("at") for name, rows in repeated.items()}
+    return {"matches": matches, **last}
+
+
+def mentions(cur: DataFrame) -> DataFrame:
+    """The dimension rows that each match refers to: (match_key, dimension, name, season)."""
+    season = F.substring("start_date", 1, 4)
+    none = F.lit(None).cast("string")
+    named = cur.select("match_key", "doc_id")
+
+    def of_documents(rows: DataFrame, dimension: str) -> DataFrame:
+        return rows.join(named, "doc_id").select("match_key", F.lit(dimension).alias("dimension"), fold("name").alias("name"), none.alias("season"))
+
+    parts = [
+        of_documents(player_names(cur), "players"),
+        of_documents(team_names(cur), "teams"),
+        cur.select("match_key", F.lit("venues"), fold("venue.name"), none),
+        cur.select("match_key", F.lit("seasons"), season, none),
+        cur.select("match_key", F.lit("series"), fold("series_name"), season),
+    ]
+    return reduce(DataFrame.union, parts).where("name is not null").distinct()
 
 
 # Natural key of every warehouse table; dimensions first, so they load before facts.
@@ -290,20 +303,28 @@ WAREHOUSE_KEYS = {
     "deliveries": ["match_key", "innings_no", "over_no", "ball_no"],
 }
 
+DIMENSIONS = ("venues", "teams", "players", "seasons", "series")
 
-def merge_table(
-    stored: DataFrame | None, incoming: DataFrame, keys: list[str], versions: DataFrame | None = None
-) -> DataFrame:
-    """Stored rows merged with incoming rows by key; a match's newest document wins as a whole.
 
-    ``versions`` are the merged matches: rows of their other documents go, so that what a
-    correction withdraws doesn't stay, and an older document adds nothing.  Tables
-    without a version (dimensions) keep one row per key.  Null key parts group together,
-    so a reload of the same rows is a no-op.
-    """
-    both = incoming if stored is None else stored.unionByName(incoming)
-    if "fetched_at" in both.columns:
-        if versions is not None:
-            both = both.join(versions.select("match_key", "fetched_at", "doc_id"), ["match_key", "fetched_at", "doc_id"], "left_semi")
-        return latest_per_key(both, keys, ["fetched_at", "doc_id"])
-    return both.dropDuplicates(keys)
+def newer_documents(cur: DataFrame, matches: DataFrame | None) -> DataFrame:
+    """(match_key) of the documents that the stored matches don't know yet or know an older version of."""
+    if matches is None:
+        return cur.select("match_key")
+    stored = matches.select("match_key", F.struct("fetched_at", "doc_id").alias("stored"))
+    newer = F.col("stored").isNull() | (F.struct("fetched_at", "doc_id") > F.col("stored"))
+    return cur.select("match_key", "fetched_at", "doc_id").join(stored, "match_key", "left").where(newer).select("match_key")
+
+
+def replace_matches(stored: DataFrame | None, incoming: DataFrame, match_keys: DataFrame) -> DataFrame:
+    """Stored rows with those of the given matches replaced as a whole, so nothing withdrawn stays."""
+    if stored is None:
+        return incoming
+    return stored.join(match_keys, "match_key", "left_anti").unionByName(incoming)
+
+
+def replace_names(stored: DataFrame | None, mentioned: DataFrame, changed: DataFrame, keys: list[str]) -> DataFrame:
+    """A dimension in which each of the ``changed`` names stands if a match still mentions it."""
+    alive = mentioned.join(changed, _null_safe_on(mentioned, changed, keys), "left_semi").select(*keys).distinct()
+    if stored is None:
+        return alive
+    return stored.join(changed, _null_safe_on(stored, changed, keys), "left_anti").unionByName(alive)

@@ -24,9 +24,10 @@ from crease.operators import quality as Q
 from crease.operators import warehouse as W
 from crease.operators.documents import current_documents, source_keys
 from crease.plans.quality import AS_OF, feed_tables
-from crease.plans.warehouse import load_match_trees_into
+from crease.plans.warehouse import load_match_trees_into, table_rows
 from crease.session import new_work_dir
 from crease.sources import api, pages
+from crease.sources.buckets import BucketStore
 from crease.sources.store import TableStore
 from crease.sources.tables import read_table, table_path
 from crease.streaming import loads as S
@@ -77,13 +78,8 @@ def incremental_page_refresh_into(spark: SparkSession, pages_path: str, work: st
         lambda df, bid: refresh_batch(spark, df, raw_store, warehouse)
     )
     S.run_available(writer, f"{work}/checkpoint")
-    store = TableStore(spark, warehouse)
-    counts = []
-    for name in W.WAREHOUSE_KEYS:
-        t = store.read(name)
-        n = t.agg(F.count("*").alias("rows")) if t is not None else spark.range(1).select(F.lit(0).cast("long").alias("rows"))
-        counts.append(n.select(F.lit(name).alias("table_name"), "rows"))
-    return reduce(DataFrame.unionByName, counts)
+    store = BucketStore(spark, warehouse)
+    return table_rows({name: store.read(name) for name in W.WAREHOUSE_KEYS})
 
 
 def incremental_page_refresh(spark: SparkSession, root: str) -> DataFrame:

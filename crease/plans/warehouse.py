@@ -13,8 +13,8 @@ from crease.operators import warehouse as W
 from crease.operators.documents import current_documents
 from crease.session import ensure_checkpoint_dir, new_work_dir
 from crease.sources import api
+from crease.sources.buckets import BUCKETS, BucketStore
 from crease.sources.sinks import read_back, write_table
-from crease.sources.store import TableStore
 from crease.sources.tables import read_table
 
 
@@ -74,31 +74,60 @@ def upsert_teams(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_match_trees_into(
-    spark: SparkSession, docs: DataFrame, warehouse: str | None, dry_run: bool = False
+    spark: SparkSession, docs: DataFrame, warehouse: str | None, dry_run: bool = False, buckets: int = BUCKETS
 ) -> DataFrame:
     """Load the current documents into the warehouse at ``warehouse``; return rows per table.
 
-    Dimensions are merged and written before facts.  Each table is merged by
-    natural key with what is stored, the newest document winning, so reloading the
-    same documents changes nothing.  A dry run computes the merged tables and their
-    counts without writing.
+    Only matches that are new, or come with a newer document than the stored one, are
+    loaded; each replaces its rows as a whole.  Of the fact tables only the buckets of these
+    matches are written, of the dimensions only those of names that came or went.  All
+    tables change in one step, so a load that breaks off is simply run again, and loading
+    the same or older documents writes nothing.  A dry run counts the merged tables
+    without writing them.
     """
-    # The documents fan out to twelve tables; materialise them once in the shared
+    # The documents fan out to many tables; materialise them once in the shared
     # checkpoint folder so extraction and the current-version choice run only once.
     ensure_checkpoint_dir(spark)
     cur = current_documents(docs).checkpoint()
-    tables = W.warehouse_tables(cur)
-    store = TableStore(spark, warehouse) if warehouse else None
-    counts = []
-    matches = None
-    for name, keys in W.WAREHOUSE_KEYS.items():
-        stored = store.read(name) if store else None
-        merged = W.merge_table(stored, tables[name], keys, matches)
-        if store is not None and not dry_run:
-            merged = spark.read.parquet(store.write(name, merged))
-        if name == "matches":
-            matches = merged
-        counts.append(merged.agg(F.count("*").alias("rows")).select(F.lit(name).alias("table_name"), "rows"))
+    store = BucketStore(spark, warehouse, buckets) if warehouse else None
+    read = store.read if store else lambda *_: None
+    keys = W.newer_documents(cur, read("matches")).checkpoint()
+    fresh = cur.join(keys, "match_key", "left_semi")
+    touched = store.touched(keys, "match_key") if store and not dry_run else None
+    if touched == [] and store.versions():
+        return table_rows({name: read(name) for name in W.WAREHOUSE_KEYS})
+
+    mentioned, before = W.mentions(fresh).checkpoint(), read("mentions", touched)
+    changed = mentioned.drop("match_key").distinct()
+    if before is not None:
+        # Names that these matches mentioned before may have lost their last mention.
+        known = before.join(keys, "match_key", "left_semi").drop("match_key")
+        changed = known.union(changed).distinct().checkpoint()
+    everywhere = W.replace_matches(read("mentions"), mentioned, keys)
+    tables = {}
+    for name in W.DIMENSIONS:
+        key = W.WAREHOUSE_KEYS[name]
+        own = changed.where(F.col("dimension") == name).select(*key)
+        places = store.touched(own, "name") if touched is not None else None
+        rows = everywhere.where(F.col("dimension") == name).select(*key)
+        tables[name] = W.replace_names(read(name, places), rows, own, key), ("name",), places
+    facts = {**W.fact_tables(fresh), "mentions": mentioned}
+    for name, rows in facts.items():
+        tables[name] = W.replace_matches(read(name, touched), rows, keys), ("match_key",), touched
+    if store and not dry_run:
+        store.replace(tables)
+        return table_rows({name: read(name) for name in W.WAREHOUSE_KEYS})
+    return table_rows({name: tables[name][0] for name in W.WAREHOUSE_KEYS})
+
+
+def table_rows(tables: dict[str, DataFrame | None]) -> DataFrame:
+    """(table_name, rows) of each table; one that was never written has none."""
+    spark = SparkSession.active()
+    empty = spark.range(0)
+    counts = [
+        (empty if table is None else table).agg(F.count("*").alias("rows")).select(F.lit(name).alias("table_name"), "rows")
+        for name, table in tables.items()
+    ]
     return reduce(DataFrame.unionByName, counts)
 
 

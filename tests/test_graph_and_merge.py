@@ -5,9 +5,9 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from crease.operators.graph import connected_components
-from crease.operators.warehouse import merge_table, upsert
+from crease.operators.warehouse import replace_matches, upsert
 from crease.plans.warehouse import load_match_trees_into
-from crease.sources.store import TableStore
+from crease.sources.buckets import BucketStore
 from crease.sources.tables import read_table
 
 
@@ -35,8 +35,7 @@ def test_rows_that_a_correction_withdraws_go(spark):
     old, new = dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 2)
     stored = spark.createDataFrame([("m", old, 1, 1), ("m", old, 1, 2)], schema)
     incoming = spark.createDataFrame([("m", new, 2, 1)], schema)
-    versions = spark.createDataFrame([("m", new, 2)], "match_key string, fetched_at timestamp_ntz, doc_id long")
-    merged = merge_table(stored, incoming, ["match_key", "ball"], versions)
+    merged = replace_matches(stored, incoming, incoming.select("match_key"))
     assert [tuple(r) for r in merged.select("match_key", "fetched_at", "doc_id", "ball").collect()] == [("m", new, 2, 1)]
 
 
@@ -48,7 +47,7 @@ def test_loading_corrections_later_equals_loading_all_at_once(spark, data_dir, w
     load_match_trees_into(spark, late, f"{work}/b")
     load_match_trees_into(spark, first, f"{work}/b")
     for name in ("matches", "innings", "deliveries", "batting_innings"):
-        a, b = (TableStore(spark, f"{work}/{side}").read(name) for side in "ab")
+        a, b = (BucketStore(spark, f"{work}/{side}").read(name) for side in "ab")
         a, b = (t.select(F.to_json(F.struct(*sorted(t.columns))).alias("row")) for t in (a, b))
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
