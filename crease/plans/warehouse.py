@@ -11,9 +11,12 @@ from crease.functions.text import fold
 from crease.operators import documents as Doc
 from crease.operators import warehouse as W
 from crease.operators.documents import current_documents
+from crease.operators.registry import entity_references, match_references, register_entities, summarise_entities
+from crease.operators.scores import compare_scores
 from crease.session import ensure_checkpoint_dir, new_work_dir
 from crease.sources import api
-from crease.sources.buckets import BUCKETS, BucketStore
+from crease.sources.buckets import BUCKETS, BucketStore, add_rows
+from crease.sources.delivery_csv import delivery_documents, innings_totals, read_delivery_lines
 from crease.sources.sinks import read_back, write_table
 from crease.sources.tables import read_table
 
@@ -136,6 +139,76 @@ def load_match_trees(spark: SparkSession, root: str) -> DataFrame:
     return load_match_trees_into(spark, read_table(spark, root, "match_docs"), warehouse)
 
 
+# The columns of each table that show its key and its scores.
+SNAPSHOT_COLUMNS = {
+    "venues": {"name": "name"}, "teams": {"name": "name"}, "players": {"name": "name"}, "seasons": {"season": "name"},
+    "series": {"name": "name", "season": "season"}, "matches": {}, "match_teams": {"name": "team"},
+    "innings": {"runs": "runs", "wickets": "wickets"},
+    "batting_innings": {"name": "player", "runs": "runs"},
+    "bowling_innings": {"name": "player", "runs": "runs", "wickets": "wickets"},
+    "fielding_innings": {"name": "player"}, "deliveries": {"runs": "runs_off_bat"},
+}
+SNAPSHOT_SCHEMA = (
+    "match_key string, innings_no int, over_no int, ball_no int, name string, season string, doc_id long, runs int, wickets int"
+)
+
+
+def snapshot_rows(store: BucketStore) -> DataFrame:
+    """Every row of the twelve warehouse tables by its key, with its document and scores."""
+    parts = []
+    for table, renamed in SNAPSHOT_COLUMNS.items():
+        rows = store.read(table)
+        kept = {c: c for c in ("match_key", "innings_no", "over_no", "ball_no", "doc_id") if c in rows.columns} | renamed
+        columns = [field.split() for field in SNAPSHOT_SCHEMA.split(", ")]
+        parts.append(
+            rows.select(F.lit(table).alias("table_name"), *[(F.col(kept[c]) if c in kept else F.lit(None)).cast(t).alias(c) for c, t in columns])
+        )
+    return reduce(DataFrame.unionByName, parts)
+
+
+def warehouse_table_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """Load the match documents and then the late corrections; return all rows of the warehouse."""
+    warehouse = new_work_dir(spark, "warehouse")
+    for table in ("match_docs", "late_match_docs"):
+        load_match_trees_into(spark, read_table(spark, root, table), warehouse)
+    return snapshot_rows(BucketStore(spark, warehouse))
+
+
+def import_deliveries(spark: SparkSession, path: str, warehouse: str, source: str) -> DataFrame:
+    """Load ball-by-ball CSV files into a warehouse; return the totals of each innings.
+
+    Unusable lines go to the table ``rejected_lines`` with the reason.  Source keys and
+    spellings are registered under the name of the source.  Importing the same files
+    again changes nothing.
+    """
+    work = new_work_dir(spark, "delivery_lines")
+    write_table(read_delivery_lines(spark, path), f"{work}/lines")
+    lines = read_back(spark, f"{work}/lines")
+    write_table(delivery_documents(lines.where("problem is null")), f"{work}/documents")
+    documents = read_back(spark, f"{work}/documents")
+    load_match_trees_into(spark, documents, warehouse)
+    store = BucketStore(spark, warehouse)
+    rejected = lines.where("problem is not null").withColumn("source", F.lit(source))
+    add_rows(store, "rejected_lines", rejected, ("match_key", "broken_line"))
+    register_entities(store, entity_references(documents).unionByName(match_references(documents)), source)
+    return innings_totals(documents)
+
+
+def source_entity_registry(spark: SparkSession, root: str) -> DataFrame:
+    """Register the entities of all match documents by source key; return one row for each key."""
+    work = new_work_dir(spark, "entities")
+    write_table(entity_references(read_table(spark, root, "match_docs")), f"{work}/references")
+    references = read_back(spark, f"{work}/references")
+    register_entities(BucketStore(spark, f"{work}/warehouse"), references, "match_docs")
+    return summarise_entities(references)
+
+
+def score_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Runs and wickets of the feed and of the match documents, innings by innings."""
+    feed = (read_table(spark, root, name) for name in ("feed_matches", "feed_innings", "feed_teams"))
+    return compare_scores(*feed, current_documents(read_table(spark, root, "match_docs")))
+
+
 def migrate_legacy_players_frame(players: DataFrame) -> DataFrame:
     """Legacy players applied in id order into an empty table keyed by (folded name, birth date)."""
     p = players.select(

@@ -19,7 +19,7 @@ from crease.functions.text import collapse_spaces
 from crease.operators.conform import ball_rules, violations
 from crease.operators.documents import match_key_col
 from crease.operators.warehouse import latest_per_key
-from crease.sources.store import TableStore
+from crease.sources.buckets import BucketStore, merge_rows
 from crease.sources.tables import table_path
 
 BALL_KEY = ["inning_id", "over_number", "ball_number"]
@@ -86,15 +86,17 @@ def live_innings_score_stream(spark: SparkSession, balls_path: str, work: str,
     The per-ball state is a streaming aggregate in update mode; each micro-batch's
     changed keys are merged into a ball table, from which the innings scores are read.
     """
-    store = TableStore(spark, f"{work}/tables")
+    store = BucketStore(spark, f"{work}/tables")
     source = stream_source(spark, balls_path, max_files_per_trigger).select(
         *BALL_KEY, "id", "runs_scored", "is_wide", "is_no_ball", "is_wicket", "received_at"
     )
 
+    def newest(stored: DataFrame | None, changed: DataFrame) -> DataFrame:
+        both = changed if stored is None else stored.unionByName(changed)
+        return latest_per_key(both, BALL_KEY, ["version", "last_received"])
+
     def merge(batch: DataFrame, batch_id: int) -> None:
-        stored = store.read("ball_versions")
-        both = batch if stored is None else stored.unionByName(batch)
-        store.write("ball_versions", latest_per_key(both, BALL_KEY, ["version", "last_received"]))
+        merge_rows(store, "ball_versions", batch, ("inning_id",), newest)
 
     writer = ball_versions(source).writeStream.outputMode("update").foreachBatch(merge)
     run_available(writer, f"{work}/checkpoint")
@@ -124,28 +126,29 @@ def merge_ball_rows(stored: DataFrame | None, valid: DataFrame) -> DataFrame:
     )
 
 
-def load_balls_batch(store: TableStore, batch: DataFrame, batch_id: int | None = None) -> None:
+def load_balls_batch(store: BucketStore, batch: DataFrame, batch_id: int | None = None) -> None:
     """Validate one batch, quarantine its rejects and merge its valid rows into the ball table."""
     checked = validate_balls(batch).cache()
     rejects = checked.where(F.size("violations") > 0)
     quarantine = f"{store.root}/quarantine/batch={batch_id if batch_id is not None else 'all'}"
     rejects.write.mode("overwrite").parquet(quarantine)
     valid = checked.where(F.size("violations") == 0)
-    store.write("ball_by_ball", merge_ball_rows(store.read("ball_by_ball"), valid))
+    merge_rows(store, "ball_by_ball", valid, ("inning_id",), merge_ball_rows)
     checked.unpersist()
 
 
 def feed_ball_load(spark: SparkSession, balls: DataFrame, work: str) -> DataFrame:
     """Batch load of received balls: validate, quarantine, upsert; a rerun changes nothing."""
-    store = TableStore(spark, f"{work}/tables")
+    store = BucketStore(spark, f"{work}/tables")
     load_balls_batch(store, balls)
-    return store.read("ball_by_ball")
+    table = store.read("ball_by_ball")
+    return merge_ball_rows(None, balls.limit(0)) if table is None else table
 
 
 def feed_ball_stream_load(spark: SparkSession, balls_path: str, work: str,
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """The same load fed by a file stream; restarts and replays give the batch result."""
-    store = TableStore(spark, f"{work}/tables")
+    store = BucketStore(spark, f"{work}/tables")
     writer = stream_source(spark, balls_path, max_files_per_trigger).writeStream.foreachBatch(
         lambda df, bid: load_balls_batch(store, df, bid)
     )
@@ -175,13 +178,14 @@ def match_rows(docs: DataFrame) -> DataFrame:
 def match_doc_stream_load(spark: SparkSession, docs_path: str, work: str,
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Upsert streamed match documents into the matches table; the newest document per key wins."""
-    store = TableStore(spark, f"{work}/tables")
+    store = BucketStore(spark, f"{work}/tables")
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        stored = store.read("matches")
-        rows = match_rows(batch)
+    def newest(stored: DataFrame | None, rows: DataFrame) -> DataFrame:
         both = rows if stored is None else stored.unionByName(rows)
-        store.write("matches", latest_per_key(both, ["match_key"], ["fetched_at", "doc_id"]))
+        return latest_per_key(both, ["match_key"], ["fetched_at", "doc_id"])
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        merge_rows(store, "matches", match_rows(batch), ("match_key",), newest)
 
     writer = stream_source(spark, docs_path, max_files_per_trigger).writeStream.foreachBatch(merge)
     run_available(writer, f"{work}/checkpoint")
