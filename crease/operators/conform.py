@@ -74,7 +74,7 @@ def _enum_norm(c: str) -> Column:
     return F.nullif(F.lower(F.trim(F.col(c))), F.lit(""))
 
 
-def conform_teams(teams: DataFrame) -> DataFrame:
+def conform_teams(teams: DataFrame, *extra: str | Column) -> DataFrame:
     name = F.trim("name")
     short = F.upper(F.trim("short_name"))
     country = F.trim("country")
@@ -101,10 +101,11 @@ def conform_teams(teams: DataFrame) -> DataFrame:
         country.alias("country"),
         F.coalesce("is_active", F.lit(True)).alias("is_active"),
         F.coalesce("is_test_playing", F.lit(False)).alias("is_test_playing"),
+        *extra,
     )
 
 
-def conform_players(players: DataFrame) -> DataFrame:
+def conform_players(players: DataFrame, *extra: str | Column) -> DataFrame:
     name = F.trim("name")
     height = F.nullif(F.col("height_cm"), F.lit(0))
     weight = F.nullif(F.col("weight_kg"), F.lit(0))
@@ -122,10 +123,10 @@ def conform_players(players: DataFrame) -> DataFrame:
         ("batting_style_invalid", style.isNotNull() & ~style.isin(*BATTING_STYLES)),
         ("retirement_before_debut", F.col("retirement_date") < F.col("debut_date")),
     ]
-    return with_rules(players, rules, "id", name.alias("name"), height.alias("height_cm"), weight.alias("weight_kg"))
+    return with_rules(players, rules, "id", name.alias("name"), height.alias("height_cm"), weight.alias("weight_kg"), *extra)
 
 
-def conform_matches(matches: DataFrame) -> DataFrame:
+def conform_matches(matches: DataFrame, *extra: str | Column) -> DataFrame:
     mtype, status, toss, win = (_enum_norm(c) for c in ("match_type", "status", "toss_decision", "win_type"))
     capacity = F.nullif(F.col("venue_capacity"), F.lit(0))
     number = F.nullif(F.col("match_number"), F.lit(0))
@@ -144,14 +145,14 @@ def conform_matches(matches: DataFrame) -> DataFrame:
     ]
     return with_rules(
         matches, rules, "id",
-        mtype.alias("match_type"), status.alias("status"), toss.alias("toss_decision"), win.alias("win_type"),
+        mtype.alias("match_type"), status.alias("status"), toss.alias("toss_decision"), win.alias("win_type"), *extra,
     )
 
 
 INNINGS_COUNTS = ("runs_scored", "overs_bowled", "byes", "leg_byes", "wides", "no_balls", "penalty_runs")
 
 
-def conform_innings(innings: DataFrame) -> DataFrame:
+def conform_innings(innings: DataFrame, *extra: str | Column) -> DataFrame:
     number = F.coalesce("inning_number", F.lit(1))
     status = F.coalesce("status", F.lit("not_started"))
     negative = F.lit(False)
@@ -165,7 +166,7 @@ def conform_innings(innings: DataFrame) -> DataFrame:
         ("same_teams", F.col("batting_team_id") == F.col("bowling_team_id")),
         ("status_invalid", ~status.isin(*INNINGS_STATUSES)),
     ]
-    return with_rules(innings, rules, "id", number.alias("inning_number"), status.alias("status"))
+    return with_rules(innings, rules, "id", number.alias("inning_number"), status.alias("status"), *extra)
 
 
 def ball_rules(balls: DataFrame | None = None) -> list[Rule]:
@@ -186,7 +187,7 @@ def ball_rules(balls: DataFrame | None = None) -> list[Rule]:
     ]
 
 
-def conform_balls(balls: DataFrame, *extra: str) -> DataFrame:
+def conform_balls(balls: DataFrame, *extra: str | Column) -> DataFrame:
     return with_rules(
         balls,
         ball_rules(),
@@ -207,7 +208,7 @@ STAT_MEASURES = (
 )
 
 
-def conform_player_stats(stats: DataFrame) -> DataFrame:
+def conform_player_stats(stats: DataFrame, *extra: str | Column) -> DataFrame:
     negative = F.lit(False)
     for c in STAT_MEASURES:
         negative = negative | F.coalesce(F.col(c) < 0, F.lit(False))
@@ -217,4 +218,4 @@ def conform_player_stats(stats: DataFrame) -> DataFrame:
         ("type_missing", _missing(F.col("match_type"))),
         ("negative_measure", negative),
     ]
-    return with_rules(stats, rules, "id")
+    return with_rules(stats, rules, "id", *extra)

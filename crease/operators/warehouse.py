@@ -182,28 +182,6 @@ def upsert_teams(feed_teams: DataFrame, incoming: DataFrame) -> DataFrame:
     )
 
 
-def apply_team_upserts(feed_teams: DataFrame, incoming: DataFrame, judged: DataFrame) -> DataFrame:
-    """The team table after applying updates and inserts; error rows change nothing."""
-    upd = judged.where(F.col("action") == "update").join(incoming, ["payload_id", "pos"])
-    cols = ["name", "short_name", "country", "is_active", "is_test_playing", "is_odi_playing", "is_t20_playing"]
-    latest = latest_per_key(upd.select(F.col("team_id").alias("id"), *cols, "payload_id", "pos"), ["id"],
-                            ["payload_id", "pos"])
-    merged = feed_teams.join(latest.select("id", *[F.col(c).alias(f"_n_{c}") for c in cols], F.lit(True).alias("_u")),
-                             "id", "left")
-    kept = merged.select(*[
-        F.when(F.col("_u"), F.col(f"_n_{c}")).otherwise(F.col(c)).alias(c) if c in cols else F.col(c)
-        for c in feed_teams.columns
-    ])
-    ins = judged.where(F.col("action") == "insert").join(incoming, ["payload_id", "pos"])
-    top = max_id(feed_teams)
-    new_rows = ins.select(*[
-        (F.lit(top + 1) + F.monotonically_increasing_id()).alias("id") if c == "id"
-        else (F.col(c) if c in cols else F.lit(None)).cast(t).alias(c)
-        for c, t in feed_teams.dtypes
-    ])
-    return kept.unionByName(new_rows)
-
-
 # --------------------------------------------------------------------------- match trees
 
 

@@ -10,23 +10,21 @@
 
 from __future__ import annotations
 
-import datetime as dt
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crease.operators import conform as C
 from crease.operators import duplicates as D
 from crease.operators import extract as X
-from crease.operators import metrics as M
+from crease.operators import feed_load as L
 from crease.operators import quality as Q
 from crease.operators import warehouse as W
 from crease.operators.documents import current_documents, source_keys
 from crease.plans.quality import AS_OF, feed_tables
 from crease.plans.warehouse import load_match_trees_into, table_rows
 from crease.session import new_work_dir
-from crease.sources import api, pages
+from crease.sources import pages
 from crease.sources.buckets import BucketStore
 from crease.sources.store import TableStore
 from crease.sources.tables import read_table, table_path
@@ -170,122 +168,72 @@ def feed_quality_audit(spark: SparkSession, root: str) -> DataFrame:
 
 # --------------------------------------------------------------------------- feed load
 
+WINDOW = ("2026-12-24", "2026-12-31")
 
-def _align(df: DataFrame, like: DataFrame) -> DataFrame:
-    """``df`` with the columns and types of ``like``; absent columns are NULL."""
-    have = set(df.columns)
-    return df.select(*[(F.col(c) if c in have else F.lit(None)).cast(t).alias(c) for c, t in like.dtypes])
 
+def load_records(spark: SparkSession, records: dict[str, DataFrame], stored: dict[str, DataFrame], work: str) -> DataFrame:
+    """Judge all records, write the merged feed tables and the refused records; return the account.
 
-def _report(entity: str, extracted: DataFrame, checked: DataFrame, merged: DataFrame | None) -> DataFrame:
-    """One report row: extracted, transformed (valid), inserted, updated and error counts."""
-    def metric(name: str, df: DataFrame, cond) -> DataFrame:
-        return df.agg(F.count_if(cond).cast("long").alias("value")).select(F.lit(name).alias("metric"), "value")
-
-    parts = [
-        metric("extracted", extracted, F.lit(True)),
-        metric("transformed", checked, F.col("valid")),
-        metric("errors", checked, ~F.col("valid")),
-    ]
-    if merged is not None:
-        parts += [metric("errors", merged, F.col("origin") == "error"),
-                  metric("inserted", merged, F.col("origin") == "inserted"),
-                  metric("updated", merged, F.col("origin") == "updated")]
-    names = ["extracted", "transformed", "inserted", "updated", "errors"]
-    wide = reduce(DataFrame.unionByName, parts).groupBy().pivot("metric", names).agg(F.sum("value"))
-    return wide.select(F.lit(entity).alias("entity"), *[F.coalesce(F.col(n), F.lit(0)).cast("long").alias(n)
-                                                        for n in names])
-
-
-def load_feed_batch(spark: SparkSession, root: str, work: str, as_of: dt.date = dt.date(2026, 12, 31),
-                    days_back: int | None = None) -> DataFrame:
-    """Conform and upsert the six feed entities from the provider payloads and team pages.
-
-    Returns extracted, transformed (valid), inserted, updated and error counts per entity.
-    With ``days_back`` set, only matches of that recent window (and their balls) load.
+    Tables are written to ``<work>/feed``, refused records with the rules they break to
+    ``<work>/rejected``.  Counts come from the written judgements.
     """
-    payloads = read_table(spark, root, "api_payloads")
-    stored = feed_tables(spark, root)
     store = TableStore(spark, f"{work}/feed")
-    reports = []
-
-    record = F.xxhash64("payload_id", "pos")
-
-    def valid_records(rows: DataFrame, checked: DataFrame) -> DataFrame:
-        """The received records that break no rule; only these are loaded."""
-        valid = checked.where("valid").select(F.col("id").alias("_record")).distinct()
-        return rows.withColumn("_record", record).join(valid, "_record", "left_semi").drop("_record")
-
-    teams_in = api.ingest_api_teams(payloads)
-    t_checked = C.conform_teams(_align(teams_in.withColumn("id", record), stored["teams"]))
-    t_valid = valid_records(teams_in, t_checked)
-    judged = W.upsert_teams(stored["teams"], t_valid)
-    store.write("feed_teams", W.apply_team_upserts(stored["teams"], t_valid, judged))
-    t_merged = judged.select(F.when(F.col("action") == "insert", "inserted").when(F.col("action") == "update", "updated")
-                             .otherwise("error").alias("origin"))
-    reports.append(_report("teams", teams_in, t_checked, t_merged))
-
-    players_in = api.ingest_api_players(payloads, "fetched_at")
-    p_checked = C.conform_players(_align(players_in.withColumn("id", record), stored["players"]))
-    p_merged = W.upsert_feed_players(stored["players"], valid_records(players_in, p_checked))
-    store.write("feed_players", p_merged)
-    reports.append(_report("players", players_in, p_checked, p_merged))
-
-    matches_in = api.ingest_api_matches(payloads).withColumnRenamed("cricket_api_id", "id")
-    if days_back is not None:
-        matches_in = matches_in.where(
-            F.col("match_date").between(F.date_sub(F.lit(as_of), days_back), F.lit(as_of)))
-    m_checked = C.conform_matches(_align(matches_in, stored["matches"]))
-    valid_ids = m_checked.where("valid").select("id")
-    m_valid = matches_in.join(valid_ids, "id", "left_semi")
-    m_merged = W.upsert(
-        stored["matches"], _align(m_valid, stored["matches"]).withColumn("_ord", F.lit(0)),
-        ["home_team_id", "away_team_id", "match_date"],
-        ["match_type", "status", "toss_winner_id", "toss_decision", "match_winner_id", "win_type"], ["_ord", "id"],
-    )
-    store.write("feed_matches", m_merged)
-    reports.append(_report("matches", matches_in, m_checked, m_merged))
-
-    balls_in = api.ingest_api_balls(payloads).withColumnRenamed("cricket_api_id", "id")
-    b_checked = C.conform_balls(_align(balls_in, stored["balls"]))
-    valid_balls = _align(balls_in, stored["balls"]).withColumn("received_at", F.current_timestamp().cast("timestamp_ntz"))
-    b_checked_rows = S.validate_balls(valid_balls).where(F.size("violations") == 0).drop("violations")
-    b_merged = S.merge_ball_rows(S.merge_ball_rows(None, stored["balls"]), b_checked_rows)
-    store.write("feed_balls", b_merged)
-    reports.append(_report("balls", balls_in, b_checked, None))
-
-    received = (
-        ("innings", "received_innings", C.conform_innings, ["match_id", "inning_number"]),
-        ("stats", "received_player_stats", C.conform_player_stats, ["player_id", "match_id"]),
-    )
-    for entity, table, conform, keys in received:
-        rows = read_table(spark, root, table)
-        checked = conform(_align(rows.withColumn("id", F.col("receipt_id")), stored[entity]))
-        valid = rows.join(checked.where("valid").select(F.col("id").alias("receipt_id")), "receipt_id", "left_semi")
-        updated = [c for c in rows.columns if c in stored[entity].columns and c not in keys]
-        merged = W.upsert(stored[entity], valid, keys, updated, ["received_at", "receipt_id"])
-        store.write(f"feed_{entity}" if entity == "innings" else "feed_player_stats", merged)
-        reports.append(_report(entity, rows, checked, merged))
-    return reduce(DataFrame.unionByName, reports)
+    accounts = [spark.createDataFrame([(entity,) for entity in L.ENTITIES], "entity string").withColumn("outcome", F.lit(None).cast("string"))]
+    for entity in L.ENTITIES:
+        path = f"{work}/judged/{entity}"
+        L.judge_records(entity, records[entity], stored[entity]).write.parquet(path)
+        judged = spark.read.parquet(path)
+        judged.where("outcome = 'refused'").write.parquet(f"{work}/rejected/{entity}")
+        store.write(entity, L.apply_records(entity, judged, stored[entity]))
+        accounts.append(judged.select(F.lit(entity).alias("entity"), "outcome"))
+    return L.load_account(reduce(DataFrame.unionByName, accounts))
+
+
+def feed_records(spark: SparkSession, root: str, stored: dict[str, DataFrame], recent: bool) -> dict[str, DataFrame]:
+    """What the provider and, for a recent update, the scraped pages have brought."""
+    records = {
+        **L.payload_records(read_table(spark, root, "api_payloads")),
+        "innings": L.receipt_records(read_table(spark, root, "received_innings")),
+        "stats": L.receipt_records(read_table(spark, root, "received_player_stats")),
+    }
+    if recent:
+        for entity, rows in L.page_records(read_table(spark, root, "fetched_pages"), stored["teams"]).items():
+            records[entity] = records[entity].unionByName(rows, allowMissingColumns=True)
+        records = L.within_window(records, stored, *WINDOW)
+    return records
+
+
+def load_feed_into(spark: SparkSession, root: str, work: str, recent: bool = False) -> DataFrame:
+    stored = feed_tables(spark, root)
+    return load_records(spark, feed_records(spark, root, stored, recent), stored, work)
 
 
 def load_feed(spark: SparkSession, root: str) -> DataFrame:
-    return load_feed_batch(spark, root, new_work_dir(spark, "load_feed"))
+    """Load all records of the six feed entities; return how they ended, by entity."""
+    return load_feed_into(spark, root, new_work_dir(spark, "load_feed"))
+
+
+def written_feed(spark: SparkSession, work: str) -> dict[str, DataFrame]:
+    store = TableStore(spark, f"{work}/feed")
+    return {entity: store.read(entity) for entity in L.ENTITIES}
 
 
 def feed_update(spark: SparkSession, root: str) -> DataFrame:
-    """Ingest, conform, keep the 7-day match window, upsert, then score the feed tables."""
+    """Load the last week's records, those of scraped pages included, then score the written tables."""
     work = new_work_dir(spark, "feed_update")
-    report = load_feed_batch(spark, root, work, as_of=dt.date(2026, 12, 31), days_back=7)
-    report.write.mode("overwrite").parquet(f"{work}/load_report")
-    loaded = TableStore(spark, f"{work}/feed")
-    window = M.filter_match_window(
-        loaded.read("feed_matches"), loaded.read("feed_innings"),
-        read_table(spark, root, "feed_balls"), as_of=dt.date(2026, 12, 31), days_back=7,
-    )
-    M.match_window_counts(window).write.mode("overwrite").parquet(f"{work}/window")
-    names = {"teams": "feed_teams", "players": "feed_players", "matches": "feed_matches", "innings": "feed_innings",
-             "stats": "feed_player_stats"}
-    # The written ball table keeps only the scoring columns; its stored source is audited.
-    written = {entity: loaded.read(name).drop("origin") for entity, name in names.items()}
-    return Q.quality_score({**feed_tables(spark, root), **written}, AS_OF)
+    load_feed_into(spark, root, work, recent=True).write.parquet(f"{work}/load_report")
+    return Q.quality_score(written_feed(spark, work), AS_OF)
+
+
+def feed_load_report(spark: SparkSession, root: str) -> DataFrame:
+    """Run the full load and the recent update against the feed tables; return both accounts.
+
+    The written tables of each are audited, with the scores beside them.
+    """
+    reports = []
+    for job in ("load_feed", "feed_update"):
+        work = new_work_dir(spark, job)
+        account = load_feed_into(spark, root, work, recent=job == "feed_update")
+        Q.quality_score(written_feed(spark, work), AS_OF).write.parquet(f"{work}/quality_score")
+        reports.append(account.select(F.lit(job).alias("job"), "*"))
+    return reports[0].unionByName(reports[1])

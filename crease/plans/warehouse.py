@@ -11,6 +11,7 @@ from crease.functions.text import fold
 from crease.operators import documents as Doc
 from crease.operators import warehouse as W
 from crease.operators.documents import current_documents
+from crease.operators.feed_load import apply_records, judge_records
 from crease.operators.registry import entity_references, match_references, register_entities, summarise_entities
 from crease.operators.scores import compare_scores
 from crease.session import ensure_checkpoint_dir, new_work_dir
@@ -69,10 +70,11 @@ def upsert_feed_players(spark: SparkSession, root: str) -> DataFrame:
 def upsert_teams(spark: SparkSession, root: str) -> DataFrame:
     """Judge incoming API teams, apply updates and inserts to a new team table, report actions."""
     teams = read_table(spark, root, "feed_teams")
-    incoming = api.ingest_api_teams(read_table(spark, root, "api_payloads"))
+    incoming = api.ingest_api_teams(read_table(spark, root, "api_payloads"), "fetched_at").withColumnRenamed("fetched_at", "received_at")
     judged = W.upsert_teams(teams, incoming)
-    path = new_work_dir(spark, "feed_teams_merged")
-    write_table(W.apply_team_upserts(teams, incoming, judged), path)
+    work = new_work_dir(spark, "feed_teams_merged")
+    write_table(apply_records("teams", judge_records("teams", incoming, teams), teams), f"{work}/teams")
+    write_table(judged.where("action = 'error'"), f"{work}/errors")
     return judged
 
 
