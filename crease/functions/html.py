@@ -213,6 +213,7 @@ def player_page(html: str) -> dict | None:
     if bat is not None:
         bt = bat.text()
         style = "Left" if "Left" in bt else ("Right" if "Right" in bt else None)
+    bowl = root.find(("span", "div"), text="Bowling")
     role_el = root.find(("span", "div"), cls="role")
     role = "Batsman"
     if role_el is not None:
@@ -230,6 +231,7 @@ def player_page(html: str) -> dict | None:
         "nationality": nat.text().strip() if nat is not None else "Unknown",
         "batting_style": style,
         "role": role,
+        "bowling_style": (bowl.text().strip() or None) if bowl is not None else None,
     }
 
 

@@ -106,7 +106,7 @@ PLAYER = T.StructType([
     T.StructField("name", T.StringType()), T.StructField("full_name", T.StringType()),
     T.StructField("born_date", T.DateType()), T.StructField("birth_place", T.StringType()),
     T.StructField("nationality", T.StringType()), T.StructField("batting_style", T.StringType()),
-    T.StructField("role", T.StringType()),
+    T.StructField("role", T.StringType()), T.StructField("bowling_style", T.StringType()),
 ])
 
 
@@ -125,7 +125,7 @@ def extract_player_pages(pages: DataFrame) -> DataFrame:
     rows = p.select("fetch_id", "url", F.explode(_player_udf("body")).alias("p"))
     return rows.select(
         "fetch_id", _segment_after("/player/").alias("player_key"),
-        "p.name", "p.full_name", "p.born_date", "p.birth_place", "p.nationality", "p.batting_style", "p.role",
+        "p.name", "p.full_name", "p.born_date", "p.birth_place", "p.nationality", "p.batting_style", "p.role", "p.bowling_style",
     )
 
 

@@ -26,6 +26,7 @@ from crease.plans.warehouse import load_match_trees_into, table_rows
 from crease.session import new_work_dir
 from crease.sources import pages
 from crease.sources.buckets import BucketStore
+from crease.sources.sinks import write_outputs
 from crease.sources.store import TableStore
 from crease.sources.tables import read_table, table_path
 from crease.streaming import loads as S
@@ -57,12 +58,7 @@ def refresh_batch(spark: SparkSession, batch: DataFrame, raw_store: str, warehou
     hashed = batch.where(F.col("body").isNotNull()).withColumn("sha256", F.sha2("body", 256))
     first = hashed.groupBy("sha256").agg(F.min_by("fetch_id", F.struct("fetched_at", "fetch_id")).alias("fetch_id"))
     fresh = hashed.join(first, ["sha256", "fetch_id"], "left_semi")
-    try:
-        seen = spark.read.parquet(raw_store).select("sha256")
-        fresh = fresh.join(seen, "sha256", "left_anti")
-    except Exception:
-        pass
-    fresh = fresh.cache()
+    fresh = pages.unseen(spark, fresh, raw_store).cache()
     docs = X.extract_scorecards(fresh.drop("sha256")).drop("url", "warnings")
     load_match_trees_into(spark, docs, warehouse)
     fresh.select(*pages.RAW_COLUMNS).write.mode("append").parquet(raw_store)
@@ -120,10 +116,11 @@ def _description():
     return desc
 
 
-def qa_audit(spark: SparkSession, root: str) -> DataFrame:
+def audit_checks(spark: SparkSession, root: str) -> DataFrame:
     """All 23 canonical checks with severity; critical when the name says missing, duplicate or mismatch."""
     docs = read_table(spark, root, "match_docs")
-    cur = current_documents(docs)
+    # Most checks read the current documents, so these are chosen once.
+    cur = write_outputs(spark, "audited_documents", {"current": current_documents(docs)})["current"]
     legacy_players = read_table(spark, root, "legacy_players")
     teams = read_table(spark, root, "feed_teams")
 
@@ -149,11 +146,23 @@ def qa_audit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def qa_totals(audit: DataFrame) -> DataFrame:
-    """Total issues and critical issues of an audit."""
-    return audit.agg(
-        F.sum("issue_count").alias("total_issues"),
-        F.sum(F.when(F.col("severity") == "critical", F.col("issue_count")).otherwise(0)).alias("critical_issues"),
+    """Total issues and critical issues of an audit, as two more rows of it."""
+    critical = F.when(F.col("severity") == "critical", F.col("issue_count")).otherwise(0)
+    totals = audit.agg(F.sum("issue_count").alias("all"), F.sum(critical).alias("critical"))
+    row = lambda name, count, text: F.struct(
+        F.lit(name).alias("check_name"), F.col(count).alias("issue_count"), F.lit("total").alias("severity"), F.lit(text).alias("description")
     )
+    rows = F.array(row("total_issues", "all", "issues of all checks"), row("critical_issues", "critical", "issues of critical checks"))
+    return totals.select(F.explode(rows).alias("r")).select("r.*")
+
+
+def qa_audit(spark: SparkSession, root: str) -> DataFrame:
+    """All checks and their totals, also written as lines ``name: count - description``."""
+    checks = write_outputs(spark, "qa_checks", {"checks": audit_checks(spark, root)})["checks"]
+    report = checks.unionByName(qa_totals(checks))
+    line = F.format_string("%s: %d - %s", "check_name", "issue_count", "description").alias("value")
+    report.select(line).coalesce(1).write.text(f"{new_work_dir(spark, 'qa_report')}/lines")
+    return report
 
 
 def feed_quality_audit(spark: SparkSession, root: str) -> DataFrame:

@@ -18,17 +18,21 @@ from crease.session import ensure_checkpoint_dir, new_work_dir
 from crease.sources import api
 from crease.sources.buckets import BUCKETS, BucketStore, add_rows
 from crease.sources.delivery_csv import delivery_documents, innings_totals, read_delivery_lines
-from crease.sources.sinks import read_back, write_table
+from crease.sources.sinks import read_back, write_outputs, write_table
 from crease.sources.tables import read_table
 
 
 def flatten_matches(spark: SparkSession, root: str) -> DataFrame:
-    """Match rows of every document; match teams and source keys come from the same projection."""
-    return Doc.flatten_matches(read_table(spark, root, "match_docs"))
+    """Write match rows, match teams and source keys of every document; return the match rows."""
+    docs = read_table(spark, root, "match_docs")
+    tables = {"matches": Doc.flatten_matches(docs), "match_teams": Doc.match_teams(docs), "source_keys": Doc.source_keys(docs)}
+    return write_outputs(spark, "flatten_matches", tables)["matches"]
 
 
 def flatten_innings(spark: SparkSession, root: str) -> DataFrame:
-    return Doc.flatten_innings(read_table(spark, root, "match_docs"))
+    """Write innings and their batting, bowling and fielding cards; return the innings."""
+    docs = read_table(spark, root, "match_docs")
+    return write_outputs(spark, "flatten_innings", {"innings": Doc.flatten_innings(docs), **Doc.flatten_cards(docs)})["innings"]
 
 
 def flatten_deliveries(spark: SparkSession, root: str) -> DataFrame:

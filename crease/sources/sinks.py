@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from crease.session import new_work_dir
+
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "overwrite") -> None:
     """Write ``df`` as Parquet, optionally partitioned by the given columns."""
@@ -30,3 +32,11 @@ def read_back(spark: SparkSession, path: str, schema=None) -> DataFrame:
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(path)
+
+
+def write_outputs(spark: SparkSession, purpose: str, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Write the tables that one job produces side by side, and return them as written."""
+    work = new_work_dir(spark, purpose)
+    for name, table in tables.items():
+        write_table(table, f"{work}/{name}")
+    return {name: read_back(spark, f"{work}/{name}", table.schema) for name, table in tables.items()}

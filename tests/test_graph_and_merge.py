@@ -56,4 +56,8 @@ def test_every_audit_check_is_described(spark, data_dir):
     from crease.plans.refresh import qa_audit
 
     rows = qa_audit(spark, f"{data_dir}/sf0.001").collect()
-    assert len(rows) == 23 and all(r.description for r in rows)
+    checks = [r for r in rows if r.severity != "total"]
+    assert len(checks) == 23 and all(r.description for r in rows)
+    totals = {r.check_name: r.issue_count for r in rows if r.severity == "total"}
+    critical = sum(r.issue_count for r in checks if r.severity == "critical")
+    assert totals == {"total_issues": sum(r.issue_count for r in checks), "critical_issues": critical}
