@@ -21,8 +21,8 @@ SHARDS = 16
 SEED = 20240917
 # Rows that the second permutation sorts together.
 BUCKET_ROWS = 1 << 14
-# numpy draws exactly below this population; above it, the normal limit is used.
-EXACT_POPULATION = 10**9
+# numpy draws from smaller populations only.
+NUMPY_POPULATION = 10**9
 
 
 def draw_one(rng: np.random.Generator, good: int, bad: int, taken: int) -> int:
@@ -30,11 +30,19 @@ def draw_one(rng: np.random.Generator, good: int, bad: int, taken: int) -> int:
     total = good + bad
     if taken == 0 or good == 0:
         return 0
-    if total < EXACT_POPULATION:
+    if total < NUMPY_POPULATION:
         return int(rng.hypergeometric(good, bad, taken))
+    # The odds of each count follow from those of its neighbour.  Beyond twelve standard
+    # deviations, and some more for small means, nothing is left that a double could show.
     share = good / total
-    spread = (taken * share * (1 - share) * (total - taken) / max(1, total - 1)) ** 0.5
-    return int(min(max(round(rng.normal(taken * share, spread)), taken - bad, 0), good, taken))
+    reach = 50 + int(12 * (taken * share * (1 - share)) ** 0.5)
+    likely = (taken + 1) * (good + 1) // (total + 2)
+    counts = np.arange(max(0, taken - bad, likely - reach), min(good, taken, likely + reach) + 1)
+    k = counts[:-1].astype(float)
+    steps = np.log((good - k) / (k + 1)) + np.log((taken - k) / (bad - taken + k + 1))
+    odds = np.concatenate([[0.0], np.cumsum(steps)])
+    summed = np.cumsum(np.exp(odds - odds.max()))
+    return int(counts[min(np.searchsorted(summed, rng.random() * summed[-1], "right"), len(counts) - 1)])
 
 
 def draw_matrix(counts: list[int], sizes: list[int], seed: int) -> np.ndarray:

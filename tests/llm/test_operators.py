@@ -5,6 +5,7 @@ All texts here are made up for the tests, deliberately damaged and odd ones incl
 
 import base64
 import hashlib
+import math
 import os
 import random
 import re
@@ -149,6 +150,18 @@ def test_matrix_has_exact_margins():
     assert (matrix >= 0).all()
 
 
+@pytest.mark.parametrize("good, bad, taken", [(5, 9, 7), (40, 3, 20), (300, 700, 100), (2, 5000, 900)])
+def test_large_populations_follow_the_same_law(monkeypatch, good, bad, taken):
+    monkeypatch.setattr(sharding, "NUMPY_POPULATION", 0)
+    rng, draws = np.random.default_rng(3), 20_000
+    found = Counter(sharding.draw_one(rng, good, bad, taken) for _ in range(draws))
+    for k in range(max(0, taken - bad), min(good, taken) + 1):
+        share = math.comb(good, k) * math.comb(bad, taken - k) / math.comb(good + bad, taken)
+        assert abs(found[k] - draws * share) <= 5 * (draws * share * (1 - share)) ** 0.5 + 1
+    monkeypatch.undo()
+    assert abs(sharding.draw_one(rng, 10**12, 15 * 10**12, 16 * 10**6) - 10**6) < 6000
+
+
 def test_personal_data_by_form_and_by_context(spark):
     texts = ["mail a.b@c-d.ef, ip 1.2.3.4 999.1.1.1", "+1 (234) 555-1234 or 4539 5787 6362 1486", None, "x@y.zz " * 3000]
     texts += [f"my member number {name}" for name in ("a1@b.cc", "a2@b.cc", "a3@b.cc", "a4@b.cc", "a5@b.cc", "q7@b,cc")]
