@@ -5,33 +5,26 @@ Every job that groups or joins on a name uses :func:`fold`, so that such spellin
 compare equal the way the source database's accent- and case-insensitive collation
 compared them.  Spark has no Unicode normalisation function, so the NFKD
 decomposition is compiled once, at import time, from Python's ``unicodedata`` into a
-``translate`` table plus a handful of literal replacements.  The work then runs
-inside whole-stage codegen with no Python worker.  Pure-ASCII values take a short
+``translate`` table for characters that stand for one other, and a map for those that
+stand for several; only values with such a character are taken apart.  No Python worker
+is needed.  Pure-ASCII values take a short
 branch that only lower-cases and collapses white space.
 """
 
 from __future__ import annotations
 
+import json
 import unicodedata
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Unicode blocks whose characters may fold to several others: Latin-1 Supplement, Latin
-# Extended A/B, Greek and Cyrillic, Latin Extended Additional, General Punctuation and
-# superscripts, Alphabetic Presentation Forms (ligatures) and Halfwidth/Fullwidth Forms.
-# Elsewhere, Korean syllables above all, a character that stands for several stays as it is.
-FOLDED_BLOCKS = (
-    (0x00A0, 0x0250),
-    (0x0370, 0x0530),
-    (0x1E00, 0x1F00),
-    (0x2000, 0x2070),
-    (0xFB00, 0xFB07),
-    (0xFF00, 0xFF5F),
-)
-
 # No character above has a decomposition or is a combining mark.
 LAST_FOLDED = 0x2FFFF
+# Korean syllables stand for two or three letters, which follow from their place in the block.
+FIRST_SYLLABLE, LAST_SYLLABLE = "\uac00", "\ud7a3"
+FIRST_LETTERS, VOWELS, LAST_LETTERS = 0x1100, 0x1161, 0x11A7
+N_VOWELS, N_LAST = 21, 28
 
 
 def fold_text(value: str | None) -> str | None:
@@ -56,7 +49,7 @@ def _build_tables() -> tuple[str, str, list[tuple[str, str]]]:
             dst.append(base)
         elif not base:
             deleted.append(ch)
-        elif any(lo <= cp < hi for lo, hi in FOLDED_BLOCKS):
+        elif not FIRST_SYLLABLE <= ch <= LAST_SYLLABLE:
             expansions.append((ch, base))
     # translate() deletes source characters that have no replacement, so the
     # characters that fold to nothing go last.
@@ -64,6 +57,7 @@ def _build_tables() -> tuple[str, str, list[tuple[str, str]]]:
 
 
 _TRANSLATE_FROM, _TRANSLATE_TO, _EXPANSIONS = _build_tables()
+_STANDS_FOR_SEVERAL = f"[{''.join(ch for ch, _ in _EXPANSIONS)}{FIRST_SYLLABLE}-{LAST_SYLLABLE}]"
 
 # Java regex white space with Unicode semantics, as Python's str.split() sees it.
 _WS_RUN = r"(?U)\s+"
@@ -74,12 +68,31 @@ def collapse_spaces(col: Column) -> Column:
     return F.trim(F.regexp_replace(col, _WS_RUN, " "))
 
 
+def _letter(first: int, count: int, index: Column) -> Column:
+    """The letter at ``index`` of a row of ``count`` letters."""
+    return F.substring(F.lit("".join(map(chr, range(first, first + count)))), index.cast("int") + 1, F.lit(1))
+
+
+def _syllable_letters(syllable: Column) -> Column:
+    """A Korean syllable as its letters."""
+    place = F.ascii(syllable) - ord(FIRST_SYLLABLE)
+    vowel = F.floor(place / N_LAST) % N_VOWELS
+    last = place % N_LAST
+    start = _letter(FIRST_LETTERS, 19, F.floor(place / (N_LAST * N_VOWELS)))
+    return F.concat(start, _letter(VOWELS, N_VOWELS, vowel), F.when(last > 0, _letter(LAST_LETTERS, N_LAST, last)).otherwise(""))
+
+
 def decompose(col: Column) -> Column:
     """NFKD decomposition with combining marks removed (case and spacing kept)."""
+    # Spark evaluates the map once, when it plans the query.
+    several = F.from_json(F.lit(json.dumps(dict(_EXPANSIONS))), "map<string,string>")
+
+    def expand(ch: Column) -> Column:
+        syllable = ch.between(FIRST_SYLLABLE, LAST_SYLLABLE)
+        return F.when(syllable, _syllable_letters(ch)).otherwise(F.coalesce(F.try_element_at(several, ch), ch))
+
     out = F.translate(col, _TRANSLATE_FROM, _TRANSLATE_TO)
-    for ch, base in _EXPANSIONS:
-        out = F.replace(out, F.lit(ch), F.lit(base))
-    return out
+    return F.when(out.rlike(_STANDS_FOR_SEVERAL), F.array_join(F.transform(F.split(out, ""), expand), "")).otherwise(out)
 
 
 def fold(col: Column | str) -> Column:

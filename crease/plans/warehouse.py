@@ -83,7 +83,12 @@ def upsert_teams(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_match_trees_into(
-    spark: SparkSession, docs: DataFrame, warehouse: str | None, dry_run: bool = False, buckets: int = BUCKETS
+    spark: SparkSession,
+    docs: DataFrame,
+    warehouse: str | None,
+    dry_run: bool = False,
+    buckets: int = BUCKETS,
+    retired: DataFrame | None = None,
 ) -> DataFrame:
     """Load the current documents into the warehouse at ``warehouse``; return rows per table.
 
@@ -92,7 +97,8 @@ def load_match_trees_into(
     matches are written, of the dimensions only those of names that came or went.  All
     tables change in one step, so a load that breaks off is simply run again, and loading
     the same or older documents writes nothing.  A dry run counts the merged tables
-    without writing them.
+    without writing them.  Stored matches under the ``match_key`` of a ``retired`` row are
+    removed; ``docs`` must hold none of them.
     """
     # The documents fan out to many tables; materialise them once in the shared
     # checkpoint folder so extraction and the current-version choice run only once.
@@ -100,7 +106,10 @@ def load_match_trees_into(
     cur = current_documents(docs).checkpoint()
     store = BucketStore(spark, warehouse, buckets) if warehouse else None
     read = store.read if store else lambda *_: None
-    keys = W.newer_documents(cur, read("matches")).checkpoint()
+    keys = W.newer_documents(cur, read("matches"))
+    if retired is not None and read("matches") is not None:
+        keys = keys.union(read("matches").join(retired, "match_key", "left_semi").select("match_key"))
+    keys = keys.checkpoint()
     fresh = cur.join(keys, "match_key", "left_semi")
     touched = store.touched(keys, "match_key") if store and not dry_run else None
     if touched == [] and store.versions():

@@ -5,7 +5,7 @@ import unicodedata
 
 from pyspark.sql import functions as F
 
-from crease.functions.text import FOLDED_BLOCKS, decompose
+from crease.functions.text import decompose
 from crease.operators.corrections import match_corrections
 from crease.operators.fixtures import upcoming_matches
 from crease.plans import analytics
@@ -16,10 +16,7 @@ def test_folding_covers_all_characters(spark):
     rows = spark.createDataFrame([(p, chr(p)) for p in points if unicodedata.category(chr(p)) != "Cn" and p < 0xE0000], "p int, c string")
     for row in rows.select("p", "c", decompose(F.col("c")).alias("d")).collect():
         base = "".join(c for c in unicodedata.normalize("NFKD", row.c) if not unicodedata.combining(c))
-        if len(base) < 2 or any(lo <= row.p < hi for lo, hi in FOLDED_BLOCKS):
-            assert row.d == base, hex(row.p)
-        else:
-            assert row.d == row.c, hex(row.p)
+        assert row.d == base, hex(row.p)
 
 
 def test_upcoming_matches_count_past_results_only(spark):
