@@ -26,9 +26,7 @@ from crease.sources.tables import read_table
 END_ID = 2
 # Ids after which a block is closed; a longer document makes a longer block.
 BLOCK_IDS = 1 << 20
-# A round replaces the pairs seen most often; later rounds build on earlier ones.
-ROUNDS = 4
-ROUND_RULES = 3072
+# Pairs are replaced as long as some are seen this often.
 LEAST_COUNT = 24
 _TABLE_BITS = 18
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -48,23 +46,29 @@ class Grammar(NamedTuple):
     expansions: np.ndarray
 
 
-def frequent_pairs(pairs: np.ndarray, most: int, least: int) -> np.ndarray:
-    """The pairs seen most often, at least ``least`` times, sorted by value."""
+def frequent_pairs(pairs: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs seen at least ``least`` times, sorted by value, and their ranks by frequency from 1."""
     slots = ((pairs * _ODD) >> np.uint64(64 - _TABLE_BITS)).astype(np.int64)
     likely = np.bincount(slots, minlength=1 << _TABLE_BITS) >= least
     values, counts = np.unique(pairs[likely[slots]], return_counts=True)
-    order = np.argsort(-counts, kind="stable")[:most]
-    return np.sort(values[order[counts[order] >= least]])
+    values, counts = values[counts >= least], counts[counts >= least]
+    ranks = np.empty(len(values), np.int64)
+    ranks[np.lexsort((values * _ODD, counts))] = np.arange(1, len(values) + 1)
+    return values, ranks
 
 
-def compress(ids: np.ndarray, rounds: int = ROUNDS, most: int = ROUND_RULES, least: int = LEAST_COUNT) -> Grammar:
-    """Replace frequent pairs of ids, and then of the new symbols, by further symbols."""
+def compress(ids: np.ndarray, least: int = LEAST_COUNT) -> Grammar:
+    """Replace frequent pairs of ids, and then of the new symbols, by further symbols.
+
+    A round replaces many pairs at once.  Where two overlap, the more frequent one goes
+    first, so copies of a passage are always replaced alike.
+    """
     symbols = ids.astype(np.uint32)
     first = int(ids.max()) + 1 if len(ids) else 0
     rules, sizes = np.empty((0, 2), np.uint32), np.empty(0, np.int64)
-    for _ in range(rounds):
+    while True:
         pairs = (symbols[:-1].astype(np.uint64) << np.uint64(32)) | symbols[1:]
-        chosen = frequent_pairs(pairs, most, least)
+        chosen, ranks = frequent_pairs(pairs, least)
         if not len(chosen):
             break
         # A small table says which pairs can be among the chosen ones.
@@ -74,10 +78,18 @@ def compress(ids: np.ndarray, rounds: int = ROUNDS, most: int = ROUND_RULES, lea
         at = np.flatnonzero(table[slot(pairs)])
         rule, known = find_keys(chosen, pairs[at])
         at, rule = at[known], rule[known]
-        # Of pairs that overlap, every other one is replaced, from the left.
+        rank = np.zeros(len(pairs) + 2, np.int64)
+        rank[at + 1] = ranks[rule]
+        ahead = (rank[at + 1] >= rank[at]) & (rank[at + 1] >= rank[at + 2])
+        at, rule = at[ahead], rule[ahead]
+        # Those that still overlap repeat one symbol: every other one is replaced, from the left.
         opening = np.flatnonzero(np.diff(at, prepend=-2) != 1)
         run = np.arange(len(at)) - np.repeat(opening, np.diff(np.append(opening, len(at))))
         at, rule = at[run % 2 == 0], rule[run % 2 == 0]
+        # Pairs that lost most of their places wait; the most frequent one never does.
+        used = np.bincount(rule, minlength=len(chosen)) >= least // 2
+        at, rule = at[used[rule]], (np.cumsum(used) - 1)[rule[used[rule]]]
+        chosen = chosen[used]
         symbols[at] = first + len(rules) + rule
         symbols = np.delete(symbols, at + 1)
         added = np.stack([chosen >> np.uint64(32), chosen & np.uint64(0xFFFFFFFF)], axis=1).astype(np.uint32)

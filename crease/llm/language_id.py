@@ -16,7 +16,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crease.llm.storage import stored
@@ -63,18 +63,19 @@ def fit_trigrams(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -
     that only the sample's own texts leave the executors, a repeated text once.
     """
     usable = labelled.filter("text is not null and language is not null")
-    names = sorted(row.language for row in usable.select("language").distinct().collect())
-    logs = []
-    for name in names:
-        own = usable.filter(F.col("language") == name).select("text", F.xxhash64("text").alias("place"))
-        places = own.select("place").distinct().orderBy("place").limit(per_language).collect()
-        sample = own.filter(F.col("place") <= places[-1].place).dropDuplicates(["place"]).collect()
-        counts = np.full(1 << TRIGRAM_BITS, 0.02)
-        for row in sample:
-            found = trigrams(np.frombuffer(row.text.encode(), np.uint8))
-            found = found[found != NEUTRAL]
-            counts += np.bincount(found, minlength=len(counts)) / max(1, len(found)) * 1000
-        logs.append(np.log(counts / counts.sum()))
+    usable = usable.select("language", "text", F.xxhash64("text").alias("place"))
+    lowest = F.row_number().over(Window.partitionBy("language").orderBy("place"))
+    places = usable.select("language", "place").distinct().withColumn("rank", lowest).filter(F.col("rank") <= per_language)
+    # Sent to every task: at most ``per_language`` hashes of each language.
+    sample = usable.join(F.broadcast(places.drop("rank")), ["language", "place"]).dropDuplicates(["language", "place"])
+    totals: dict[str, np.ndarray] = {}
+    for row in sample.collect():
+        counts = totals.setdefault(row.language, np.full(1 << TRIGRAM_BITS, 0.02))
+        found = trigrams(np.frombuffer(row.text.encode(), np.uint8))
+        found = found[found != NEUTRAL]
+        counts += np.bincount(found, minlength=len(counts)) / max(1, len(found)) * 1000
+    names = sorted(totals)
+    logs = [np.log(totals[name] / totals[name].sum()) for name in names]
     logs.append(np.full(1 << TRIGRAM_BITS, -TRIGRAM_BITS * np.log(2)))
     model = np.append(np.array(logs, np.float32), np.zeros((len(logs), 1), np.float32), axis=1)
     return [*names, UNDETERMINED], model.T.copy()
@@ -158,7 +159,8 @@ def identify_languages(records: DataFrame, labelled: DataFrame, per_language: in
     the address) and ``host``, each of which may be null and then says nothing; other
     columns are kept, but for ``evidence``, ``share``, ``domain`` and ``prior``.  A text
     that is null or has no three letters in a row is judged by the other evidence.  Rejected
-    are records whose most likely language is ``und``.
+    are records whose most likely language is ``und``; none are if no text is labelled.
+    Repeated rows are judged alike.
     """
     languages, model = fit_trigrams(labelled, per_language)
     host = F.coalesce(F.lower("host"), F.lit(""))
@@ -179,7 +181,7 @@ def identify_languages(records: DataFrame, labelled: DataFrame, per_language: in
     return (
         fused.withColumn("language", F.element_at(names, best))
         .withColumn("confidence", F.array_max("posterior"))
-        .withColumn("accepted", F.col("language") != UNDETERMINED)
+        .withColumn("accepted", (F.col("language") != UNDETERMINED) | F.lit(languages == [UNDETERMINED]))
         .drop("evidence", "share", "domain", "prior", "posterior")
     )
 

@@ -119,6 +119,15 @@ def test_grammar_gives_back_any_range():
         assert (grammar_files.decode(grammar, a, b) == ids[a:b]).all()
 
 
+def test_no_frequent_pair_is_left():
+    ids = np.tile(np.random.default_rng(3).integers(0, 50_000, 700), 90).astype(np.uint32)
+    grammar = grammar_files.compress(ids)
+    pairs = Counter(zip(grammar.symbols[:-1].tolist(), grammar.symbols[1:].tolist()))
+    # Of a pair of equal symbols, every other one counts.
+    assert all(n < grammar_files.LEAST_COUNT for (a, b), n in pairs.items() if a != b)
+    assert grammar.expansions.max() >= 512 and (grammar_files.decode(grammar) == ids).all()
+
+
 def test_sentencepiece_ids_match_rank_merges(spark, mixed, tokenizer_dir):
     import tiktoken
 
