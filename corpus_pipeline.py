@@ -9,7 +9,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crease.llm.decontamination import find_leaks
@@ -22,38 +22,75 @@ from crease.llm.storage import stored
 from crease.sources.tables import read_table
 
 
+# Column that holds a row's own key while a stage works on it.
+ROW = "_row"
+
+
+def numbered(docs: DataFrame) -> DataFrame:
+    """The documents with a written key of their own, as ids may be null or repeated."""
+    return stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered-documents")
+
+
+def by_row(rows: DataFrame, *columns: str | Column) -> DataFrame:
+    """What the operators read: each row's text, with its own key as ``doc_id``."""
+    return rows.select(F.col(ROW).alias("doc_id"), "text", *columns)
+
+
+def without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The documents but for those whose key is a ``doc_id`` of ``dropped``."""
+    dropped = dropped.select(F.col("doc_id").alias(ROW))
+    return rows.join(dropped, ROW, "left_anti").select([c for c in rows.columns if c != ROW])
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose text is in none of the corpus' languages."""
-    records = docs.select(
-        "doc_id",
-        "text",
-        F.col("lang").alias("declared"),
-        F.lit(None).cast("string").alias("suffix"),
-        F.col("source").alias("host"),
-    )
-    found = identify_languages(records, docs.select("text", F.col("lang").alias("language")))
-    return docs.join(found.filter(~F.col("accepted")).select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Drop documents whose text is in none of the corpus' languages.
+
+    Null and empty texts stay if their other evidence names a language.  If no document
+    states its language, all stay.
+    """
+    rows = numbered(docs)
+    suffix = F.lit(None).cast("string").alias("suffix")
+    records = by_row(rows, F.col("lang").alias("declared"), suffix, F.col("source").alias("host"))
+    found = identify_languages(records, rows.select("text", F.col("lang").alias("language")))
+    return without(rows, found.filter(~F.col("accepted")))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents with equal texts, keep the one with the largest id."""
-    return docs.join(mark_copies(docs).filter(~F.col("kept")).select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Of documents with equal texts, keep the one with the largest id.
+
+    Null and empty texts are equal.  A null id is the smallest; of rows that repeat the
+    largest id, one stays.
+    """
+    rows = numbered(docs)
+    marked = mark_copies(by_row(rows, F.col("doc_id").alias("own_id")), carried=("own_id",))
+    copies = stored(marked.filter("group_size > 1").select("doc_id", "keep_id", "own_id"), "copies")
+    kept = copies.groupBy("keep_id").agg(F.max(F.struct("own_id", "doc_id"))["doc_id"].alias("doc_id"))
+    return without(rows, copies.join(kept.select("doc_id"), "doc_id", "left_anti"))
 
 
 def drop_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of similar documents, keep the one with the smallest id."""
-    others = link_similar(docs).filter(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """Of each group of similar documents, keep the one with the smallest id.
+
+    Texts without words are similar to none and stay.  A null id is the largest; of rows
+    that repeat the smallest id, one stays.
+    """
+    rows = numbered(docs)
+    own = rows.select(F.col(ROW).alias("doc_id"), F.col("doc_id").alias("own_id"))
+    linked = link_similar(by_row(rows)).filter("n_links > 0").select("doc_id", "component_id")
+    similar = stored(linked.join(own, "doc_id"), "similar")
+    least = F.min(F.struct(F.col("own_id").isNull(), "own_id", "doc_id"))["doc_id"]
+    kept = similar.groupBy("component_id").agg(least.alias("doc_id"))
+    return without(rows, similar.join(kept.select("doc_id"), "doc_id", "left_anti"))
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold passages of benchmark items."""
-    leaks = find_leaks(docs, read_table(spark, sf_dir, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """Drop documents that hold passages of benchmark items; null and empty texts stay."""
+    rows = numbered(docs)
+    return without(rows, find_leaks(by_row(rows), read_table(spark, sf_dir, "benchmark")))
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every remaining document."""
+    """Token ids of every remaining document; null and empty texts have none."""
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
         tokens = read_ranks(file.read())
     encoded = encode_documents(docs, tokens)
