@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,8 +28,16 @@ ROW = "_row"
 
 
 def numbered(docs: DataFrame) -> DataFrame:
-    """The documents with a written key of their own, as ids may be null or repeated."""
-    return stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered-documents")
+    """The documents with a key of their own, as ids may be null or repeated.
+
+    The key is a hash of the file that holds the row and of its place there, so it needs
+    no further copy of the texts.  Documents that don't come from files are written first.
+    """
+    key = F.xxhash64("_metadata.file_path", "_metadata.row_index").alias(ROW)
+    try:
+        return docs.select("*", key)
+    except AnalysisException:
+        return stored(docs, "documents").select("*", key)
 
 
 def by_row(rows: DataFrame, *columns: str | Column) -> DataFrame:
