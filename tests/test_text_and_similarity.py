@@ -19,6 +19,14 @@ def test_fold_matches_python_reference(spark):
     assert got[0] == got[1] == "jose arden"
 
 
+def test_folded_names_keep_plans_small(spark):
+    names = spark.range(1).select(*[F.lit(f"Zoë {k}").alias(f"n{k}") for k in range(10)])
+    folded = names.select(*[fold(c).alias(c) for c in names.columns]).where("n0 is not null")
+    # The driver keeps the text of every plan, several times for each query.
+    assert len(folded._jdf.queryExecution().toString()) < 50_000
+    assert folded.first()["n3"] == "zoe 3"
+
+
 def test_sound_key_is_not_truncated(spark):
     df = spark.createDataFrame([("australia",), ("austria",), ("northland",), ("north coast",), ("tymczak",)], "n string")
     keys = [r[0] for r in df.select(sound_key("n")).collect()]
