@@ -9,9 +9,10 @@ Scoring every old name against every new name is quadratic.  Instead, a score of
 at least ``t`` bounds the number of single-character insertions and deletions
 between the names by ``k = floor(2 * len(a) * (1 - t) / t)``.  Cutting ``a`` into
 ``k + 1`` pieces, at least one piece survives intact in ``b`` (pigeonhole, as in
-Pass-Join, Li et al., PVLDB 2011).  Equi-joining those pieces against the
-substrings of ``b`` therefore yields every qualifying pair, and only those
-candidates are scored.
+Pass-Join, Li et al., PVLDB 2011).  The lengths of both names also bound how far it can
+have moved.  Equi-joining those pieces, by their number and the length of ``a``, with
+the parts of ``b`` that lie where such a piece can be therefore yields every
+qualifying pair, and only those candidates are scored.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ import sys
 from fractions import Fraction
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark import cloudpickle
 from pyspark.sql.functions import pandas_udf
@@ -60,40 +61,41 @@ def max_edits(length: Column, t: float) -> Column:
     return F.floor(length.cast("long") * 2 * (q - p) / p).cast("int")
 
 
-def max_segment_length(t: float, longest: int = 4096) -> int:
-    """The longest piece any name up to ``longest`` characters is cut into."""
+def max_edits_between(length_a: Column, length_b: Column, t: float) -> Column:
+    """The same bound where both lengths are known."""
+    frac = _threshold(t)
+    return F.floor((length_a + length_b).cast("long") * (frac.denominator - frac.numerator) / frac.denominator).cast("int")
+
+
+def _piece_start(length: Column, part: Column, t: float) -> Column:
+    """Where piece ``part`` of a name of this length starts; all pieces are nearly equal."""
+    return F.floor(part * length / (max_edits(length, t) + 1)).cast("int")
+
+
+def name_pieces(names: DataFrame, name: str, t: float) -> DataFrame:
+    """The ``k + 1`` pieces of every name: ``old_length``, ``part`` and ``piece``."""
+    length = F.length(name).alias("old_length")
+    cut = names.select(name, length, F.explode(F.sequence(F.lit(0), max_edits(F.length(name), t))).alias("part"))
+    start, end = (_piece_start(F.col("old_length"), F.col("part") + k, t) for k in (0, 1))
+    return cut.select(name, "old_length", "part", F.substring(name, start + 1, end - start).alias("piece"))
+
+
+def piece_places(names: DataFrame, name: str, t: float) -> DataFrame:
+    """The parts of every name that can be a piece of a similar one, in the columns of :func:`name_pieces`."""
     frac = _threshold(t)
     p, q = frac.numerator, frac.denominator
-    best = 1
-    for n in range(1, longest + 1):
-        k = (2 * n * (q - p)) // p
-        best = max(best, -(-n // (k + 1)))
-    return best
-
-
-def segments(name: Column, t: float) -> Column:
-    """The ``k + 1`` near-equal contiguous pieces of ``name``, as (seg, seg_len) structs."""
-    n = F.length(name)
-    parts = max_edits(n, t) + 1
-    return F.transform(
-        F.sequence(F.lit(0), parts - 1),
-        lambda i: F.struct(
-            F.substring(name, F.floor(i * n / parts).cast("int") + 1,
-                        (F.floor((i + 1) * n / parts) - F.floor(i * n / parts)).cast("int")).alias("seg"),
-            (F.floor((i + 1) * n / parts) - F.floor(i * n / parts)).cast("int").alias("seg_len"),
-        ),
-    )
-
-
-def substrings(name: Column, max_len: int) -> Column:
-    """Distinct substrings of ``name`` of lengths 1 to ``max_len``, as (seg, seg_len) structs."""
-    n = F.length(name)
-    return F.array_distinct(F.flatten(
-        F.transform(
-            F.sequence(F.lit(1), F.least(n, F.lit(max_len))),
-            lambda L: F.transform(
-                F.sequence(F.lit(1), n - L + 1),
-                lambda i: F.struct(F.substring(name, i, L).alias("seg"), L.alias("seg_len")),
-            ),
-        )
-    ))
+    n, old = F.length(name), F.col("old_length")
+    # Lengths L with |n - L| <= (1 - t) * (n + L).
+    shortest, longest = F.ceil(n.cast("long") * p / (2 * q - p)), F.floor(n.cast("long") * (2 * q - p) / p)
+    sized = names.select(name, F.explode(F.sequence(shortest.cast("int"), longest.cast("int"))).alias("old_length"))
+    cut = sized.select(name, "old_length", F.explode(F.sequence(F.lit(0), max_edits(old, t))).alias("part"))
+    start, end = (_piece_start(old, F.col("part") + k, t) for k in (0, 1))
+    # A piece that moved by s leaves n - L - s for what follows it; both are edits.
+    edits = max_edits_between(old, n, t)
+    least, most = F.ceil((n - old - edits) / 2).cast("int"), F.floor((n - old + edits) / 2).cast("int")
+    placed = cut.select(
+        name, "old_length", "part", (end - start).alias("size"),
+        F.greatest(F.lit(0), start + least).alias("first"), F.least(n - (end - start), start + most).alias("last"),
+    ).where("first <= last")
+    placed = placed.select(name, "old_length", "part", "size", F.explode(F.sequence("first", "last")).alias("at"))
+    return placed.select(name, "old_length", "part", F.substring(name, F.col("at") + 1, F.col("size")).alias("piece"))

@@ -1,9 +1,9 @@
 """Reconciliation of legacy records with the warehouse and the provider feed.
 
 Candidates are reported, never merged.  Name matching uses the blocked similarity
-join of :mod:`crease.functions.similarity`: old names are cut into pieces, new
-names into substrings, the two are equi-joined, and only the surviving pairs are
-scored.  Identity clusters are connected components found by iterative
+join of :mod:`crease.functions.similarity`: old names are cut into pieces, these are
+equi-joined with the parts of new names that can match them, and only the surviving
+pairs are scored.  Names are compared once, however many records bear them.  Identity clusters are connected components found by iterative
 min-label propagation, each iteration a join and an aggregate.
 """
 
@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crease.functions.similarity import block_ratio_udf, max_segment_length, segments, substrings
+from crease.functions.similarity import block_ratio_udf, max_edits_between, name_pieces, piece_places
 from crease.operators.graph import connected_components
 from crease.functions.text import fold, lower_spaces
 from crease.functions.cricket import iso_date
@@ -23,22 +23,19 @@ def similarity_candidates(old: DataFrame, new: DataFrame, threshold: float = 0.9
 
     ``old`` has ``old_key`` and ``old_name``; ``new`` has ``new_key`` and ``new_name``;
     names are already normalised and non-empty.  Every qualifying pair shares at
-    least one piece of the old name with a substring of the new name, so the join
-    loses none of them; a length filter and the exact score remove the rest.
+    least one piece of the old name with the new name, so the join loses none of them;
+    the edit distance, which Spark computes, and the exact score remove the rest.
     """
-    seg_max = max_segment_length(threshold)
-    pieces = old.select("old_key", "old_name", F.explode(segments(F.col("old_name"), threshold)).alias("s")).select(
-        "old_key", "old_name", "s.seg", "s.seg_len"
-    ).where(F.col("seg_len") > 0)
-    grams = new.select("new_key", "new_name", F.explode(substrings(F.col("new_name"), seg_max)).alias("s")).select(
-        "new_key", "new_name", "s.seg", "s.seg_len"
+    pieces = name_pieces(old.select("old_name").distinct(), "old_name", threshold)
+    places = piece_places(new.select("new_name").distinct(), "new_name", threshold)
+    pairs = pieces.join(places, ["old_length", "part", "piece"]).select("old_name", "new_name")
+    # Matching blocks leave at least as many insertions and deletions as there are edits.
+    allowed = max_edits_between(F.length("old_name"), F.length("new_name"), threshold)
+    pairs = pairs.where(F.levenshtein("old_name", "new_name") <= allowed).distinct()
+    scored = pairs.withColumn("ratio", block_ratio_udf("old_name", "new_name")).where(F.col("ratio") >= threshold)
+    return scored.join(old.select("old_key", "old_name"), "old_name").join(new.select("new_key", "new_name"), "new_name").select(
+        "old_key", "old_name", "new_key", "new_name", "ratio"
     )
-    pairs = pieces.join(grams, ["seg", "seg_len"]).select("old_key", "old_name", "new_key", "new_name").distinct()
-    la, lb = F.length("old_name"), F.length("new_name")
-    # 2M <= 2 * min(la, lb); a pair whose lengths alone rule out the threshold is dropped.
-    pairs = pairs.where(F.least(la, lb) * 2 >= F.lit(threshold) * (la + lb))
-    scored = pairs.withColumn("ratio", block_ratio_udf("old_name", "new_name"))
-    return scored.where(F.col("ratio") >= threshold)
 
 
 def best_candidates(cands: DataFrame, tie_cols: list[str]) -> DataFrame:
@@ -49,6 +46,19 @@ def best_candidates(cands: DataFrame, tie_cols: list[str]) -> DataFrame:
     return best.select("old_key", *[F.col(f"b.{c}").alias(c) for c in keep])
 
 
+def best_names(old: DataFrame, new: DataFrame, threshold: float) -> DataFrame:
+    """For each distinct ``old_name`` the most similar ``new_name``, with its ``ratio`` and smallest ``new_key``.
+
+    An equal name has the highest score there is, so only names without one are compared.
+    """
+    names = old.select("old_name").distinct()
+    known = new.groupBy("new_name").agg(F.min(F.struct("new_key"))["new_key"].alias("new_key"))
+    equal = names.join(known, F.col("old_name") == F.col("new_name")).select("old_name", "new_key", "new_name", F.lit(1.0).alias("ratio"))
+    others = names.join(known, F.col("old_name") == F.col("new_name"), "left_anti").withColumn("old_key", F.col("old_name"))
+    similar = best_candidates(similarity_candidates(others, known, threshold), ["new_name", "new_key"])
+    return equal.unionByName(similar.drop("old_key"))
+
+
 def player_mapping_candidates(legacy_players: DataFrame, feed_players: DataFrame, threshold: float = 0.9) -> DataFrame:
     """For each legacy player, the most similar feed player name, kept at ``threshold`` or above."""
     old = legacy_players.select(
@@ -57,7 +67,7 @@ def player_mapping_candidates(legacy_players: DataFrame, feed_players: DataFrame
     new = feed_players.select(F.col("id").alias("new_key"), lower_spaces("name").alias("new_name")).where(
         F.col("new_name").isNotNull()
     )
-    cands = similarity_candidates(old.select("old_key", "old_name"), new, threshold)
+    cands = old.select("old_key", "old_name").join(best_names(old, new, threshold), "old_name")
     best = best_candidates(cands, ["new_name", "new_key"])
     return best.join(old.select("old_key", "born_date"), "old_key").select(
         F.col("old_key").alias("legacy_player_id"),
@@ -73,10 +83,7 @@ def team_mapping_candidates(legacy_teams: DataFrame, feed_teams: DataFrame, thre
     """For each distinct legacy team name, the most similar distinct feed team name."""
     old = legacy_teams.select(lower_spaces("name").alias("old_name")).where(F.col("old_name").isNotNull()).distinct()
     new = feed_teams.select(lower_spaces("name").alias("new_name")).where(F.col("new_name").isNotNull()).distinct()
-    cands = similarity_candidates(
-        old.withColumn("old_key", F.col("old_name")), new.withColumn("new_key", F.col("new_name")), threshold
-    )
-    best = best_candidates(cands, ["new_name"])
+    best = best_names(old, new.withColumn("new_key", F.col("new_name")), threshold)
     return best.select("old_name", "new_name", F.round("ratio", 3).alias("score"))
 
 

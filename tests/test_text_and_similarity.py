@@ -4,9 +4,9 @@ import random
 
 from pyspark.sql import functions as F
 
-from crease.functions.similarity import block_ratio
+from crease.functions.similarity import block_ratio, name_pieces, piece_places
 from crease.functions.text import fold, fold_text, sound_key
-from crease.operators.reconcile import similarity_candidates
+from crease.operators.reconcile import player_mapping_candidates, similarity_candidates
 
 
 def test_fold_matches_python_reference(spark):
@@ -69,3 +69,19 @@ def test_blocked_join_equals_all_pairs(spark):
     n = spark.createDataFrame(new, "new_key long, new_name string")
     got = {(r.old_key, r.new_key) for r in similarity_candidates(o, n, t).collect()}
     assert got == brute and brute
+
+
+def test_names_of_many_records_are_compared_once(spark):
+    # Made-up players: 2,000 records on each side bear one of two names.
+    old = spark.range(2000).selectExpr("id as legacy_player_id", "if(id % 2 = 0, 'Arun Mehta', 'Bela Ordan') as full_name", "date'1990-01-01' as born_date")
+    new = spark.range(2000).selectExpr("id + 7 as id", "if(id % 2 = 0, 'Arun Mehtaa', 'Bela Ordan') as name")
+    found = player_mapping_candidates(old, new)
+    assert {tuple(r) for r in found.groupBy("new_name", "feed_player_id", "score").count().collect()} == {
+        ("arun mehtaa", 7, 0.952, 1000), ("bela ordan", 8, 1.0, 1000)
+    }
+    pairs = spark.createDataFrame([("arun mehta",)], "name string")
+    # A piece matches only where it can have moved to.
+    far = spark.createDataFrame([("mehta arun",)], "name string")
+    keys = ["old_length", "part", "piece"]
+    assert name_pieces(pairs, "name", 0.9).join(piece_places(far, "name", 0.9), keys).isEmpty()
+    assert not name_pieces(pairs, "name", 0.9).join(piece_places(pairs, "name", 0.9), keys).isEmpty()
