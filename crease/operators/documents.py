@@ -242,26 +242,22 @@ def flatten_deliveries(docs: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------- dimensions
 
 
+# Where the cards and deliveries of an innings name players.
+PLAYER_REFERENCES = (
+    "batting.player", "batting.bowler", "batting.fielder", "bowling.player", "fielding.player",
+    "deliveries.striker", "deliveries.non_striker", "deliveries.bowler", "deliveries.dismissal_player",
+)
+
+
 def player_names(docs: DataFrame) -> DataFrame:
-    """Every player reference of every document, as (doc_id, name) rows.
+    """The spellings of players in every innings, as (doc_id, name) rows.
 
-    Cards (player, card bowler and fielder) and deliveries (striker, non-striker,
-    bowler, dismissed player) all name players.  Each source is exploded separately
-    and unioned, so no row fans out across two arrays.
+    Every ball names its players again, so the names of an innings are gathered from its
+    arrays and made distinct there, before they become rows.
     """
-    inn = innings(docs.select("doc_id", match_key_col().alias("match_key"), "innings"))
-    bat = batting_cards(inn).select(
-        "doc_id", F.explode(F.array("card.player.name", "card.bowler.name", "card.fielder.name")).alias("name")
-    )
-    bowl = bowling_cards(inn).select("doc_id", F.col("card.player.name").alias("name"))
-    field = fielding_cards(inn).select("doc_id", F.col("card.player.name").alias("name"))
-    dels = deliveries(inn).select(
-        "doc_id",
-        F.explode(
-            F.array("d.striker.name", "d.non_striker.name", "d.bowler.name", "d.dismissal_player.name")
-        ).alias("name"),
-    )
-    return bat.unionByName(bowl).unionByName(field).unionByName(dels)
+    inn = docs.select("doc_id", F.explode("innings").alias("inn"))
+    lists = F.array_compact(F.array(*[F.col(f"inn.{place}.name") for place in PLAYER_REFERENCES]))
+    return inn.select("doc_id", F.explode(F.array_distinct(F.flatten(lists))).alias("name"))
 
 
 def team_names(docs: DataFrame) -> DataFrame:
@@ -285,8 +281,9 @@ def derive_dimensions(docs: DataFrame) -> DataFrame:
     null_date = F.lit(None).cast("date")
     venues = docs.select(F.lit("venue").alias("kind"), fold("venue.name").alias("name_key"))
     series = docs.select(F.lit("series").alias("kind"), fold("series_name").alias("name_key"))
-    teams = team_names(docs).select(F.lit("team").alias("kind"), fold("name").alias("name_key"))
-    players = player_names(docs).select(F.lit("player").alias("kind"), fold("name").alias("name_key"))
+    # Only distinct spellings are folded.
+    teams = team_names(docs).select("name").distinct().select(F.lit("team").alias("kind"), fold("name").alias("name_key"))
+    players = player_names(docs).select("name").distinct().select(F.lit("player").alias("kind"), fold("name").alias("name_key"))
     named = (
         venues.unionByName(series)
         .unionByName(teams)

@@ -8,6 +8,7 @@ from crease.operators import conform as C
 from crease.operators import duplicates as D
 from crease.operators import metrics as M
 from crease.operators import quality as Q
+from crease.operators.documents import player_names
 from crease.operators.warehouse import upsert
 
 PLAYERS_DDL = (
@@ -174,3 +175,16 @@ def test_quality_score_example(spark):
     got = {r.scope: r.score for r in Q.quality_score(feed, dt.date(2027, 1, 1)).collect()}
     assert got["teams"] == 80.0 and got["referential"] == 85.0
     assert got["overall"] == round((80 + 85 + 500) / 7, 2)
+
+
+def test_each_innings_names_a_player_once(spark):
+    # A made-up innings of 200 balls between two players; one list is missing.
+    who = "struct<name:string>"
+    ddl = (
+        f"doc_id long, innings array<struct<batting:array<struct<player:{who},bowler:{who},fielder:{who}>>,"
+        f"bowling:array<struct<player:{who}>>,fielding:array<struct<player:{who}>>,"
+        f"deliveries:array<struct<striker:{who},non_striker:{who},bowler:{who},dismissal_player:{who}>>>>"
+    )
+    ball = ((("Ada Orr",)), None, ("Bo Lind",), ("Ada Orr",))
+    docs = spark.createDataFrame([(1, [([(("Ada Orr",), ("Bo Lind",), ("Cy Dunn",))], None, [], [ball] * 200)])], ddl)
+    assert sorted(r.name or "" for r in player_names(docs).collect()) == ["", "Ada Orr", "Bo Lind", "Cy Dunn"]
