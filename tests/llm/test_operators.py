@@ -13,6 +13,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -29,6 +30,7 @@ from crease.llm import (
     token_counts,
 )
 from crease.llm.pretokens import SPLIT_PATTERN, read_ranks
+from crease.llm.words import shingles, split_words, text_bytes
 
 ODD = [None, "", " \n\t ", "a", "it's 'S 'tis  \n\n x", "<|endoftext|>a<|endoftext|>", "naïve ¼ ² Ⅷ   　中文😀́", "x" * 70000]
 
@@ -206,6 +208,22 @@ def test_planted_passages_are_found_and_others_not(spark, vocabulary):
     assert {r.doc_id for r in found.collect()} == planted
 
 
+def test_every_similar_paragraph_is_found(spark, vocabulary):
+    # Made-up texts of one paragraph each, in pairs that differ in a word near the end: 25 of
+    # 31 n-grams are shared.
+    pick = random.Random(5)
+    texts = []
+    for _ in range(600):
+        own = pick.sample(vocabulary, 33)
+        texts += [" ".join(own[:32]), " ".join([*own[:29], own[32], *own[30:32]])]
+    data, offsets = text_bytes(pa.array(texts))
+    hashes, bounds = shingles(split_words(data, offsets, 0, len(texts)), len(texts))
+    text = np.repeat(np.arange(len(texts)), np.diff(bounds))
+    expected = set(text[repeated_passages.paragraph_starts(hashes, text, bounds)].tolist())
+    found = repeated_passages.find_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r.doc_id for r in found.collect()} == expected and len(expected) > 100
+
+
 def test_passages_of_texts_with_little_else(spark, vocabulary):
     pick = random.Random(4)
     words = lambda n: [pick.choice(vocabulary) for _ in range(n)]
