@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from crease.operators.profiles import merge_profiles
-from crease.plans import feed, sources, warehouse
+from crease.plans import feed, refresh, sources, warehouse
 from crease.session import checkpoint_root
 from crease.sources.tables import read_table
 
@@ -74,3 +74,9 @@ def test_profiles_keep_the_latest_known_values(spark):
         1: ("A. Arden", dt.date(1990, 1, 1), dt.date(2010, 1, 5), None, "Bowling: Spin"), 2: ("Bob Vale", None, None, None, "Fast"),
         3: ("Cy", None, None, None, None), 4: ("CY", None, None, None, None), 7: (None, None, None, dt.date(2020, 3, 1), None),
     }
+
+
+def test_audit_plan_stays_small(spark, data_dir):
+    checks = refresh.audit_checks(spark, f"{data_dir}/odd")
+    # All checks are one plan, whose text the driver keeps again for each of its many stages.
+    assert len(checks._jdf.queryExecution().toString()) < 1_000_000
