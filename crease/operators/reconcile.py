@@ -1,9 +1,9 @@
 """Reconciliation of legacy records with the warehouse and the provider feed.
 
 Candidates are reported, never merged.  Name matching uses the blocked similarity
-join of :mod:`crease.functions.similarity`: old names are cut into pieces, these are
-equi-joined with the parts of new names that can match them, and only the surviving
-pairs are scored.  Names are compared once, however many records bear them.  Identity clusters are connected components found by iterative
+join of :mod:`crease.functions.similarity`: names are equi-joined by the characters that
+similar ones have in common, long names by pieces of them, and only the surviving pairs
+are scored.  Names are compared once, however many records bear them.  Identity clusters are connected components found by iterative
 min-label propagation, each iteration a join and an aggregate.
 """
 
@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crease.functions.similarity import block_ratio_udf, max_edits_between, name_pieces, piece_places
+from crease.functions.similarity import block_ratio_udf, common_texts, max_edits_between, meet_in_common, name_pieces, piece_places
 from crease.operators.graph import connected_components
 from crease.functions.text import fold, lower_spaces
 from crease.functions.cricket import iso_date
@@ -22,13 +22,19 @@ def similarity_candidates(old: DataFrame, new: DataFrame, threshold: float = 0.9
     """Pairs of (old, new) rows whose names score at least ``threshold``, with ``ratio``.
 
     ``old`` has ``old_key`` and ``old_name``; ``new`` has ``new_key`` and ``new_name``;
-    names are already normalised and non-empty.  Every qualifying pair shares at
-    least one piece of the old name with the new name, so the join loses none of them;
-    the edit distance, which Spark computes, and the exact score remove the rest.
+    names are already normalised and non-empty.  Every qualifying pair shares its common
+    characters or, if many edits are allowed, at least one piece of the old name, so the
+    joins lose none of them; the edit distance, which Spark computes, and the exact score
+    remove the rest.
     """
-    pieces = name_pieces(old.select("old_name").distinct(), "old_name", threshold)
-    places = piece_places(new.select("new_name").distinct(), "new_name", threshold)
-    pairs = pieces.join(places, ["old_length", "part", "piece"]).select("old_name", "new_name")
+    old_names, new_names = old.select("old_name").distinct(), new.select("new_name").distinct()
+    # The names are few, but what they are taken apart into is too much to broadcast.
+    left = common_texts(old_names, "old_name", "old_length", "new_length", threshold).hint("merge")
+    right = common_texts(new_names, "new_name", "new_length", "old_length", threshold)
+    close = left.join(right, ["old_length", "new_length", "common"]).select("old_name", "new_name")
+    pieces = name_pieces(old_names, "old_name", threshold).hint("merge")
+    places = piece_places(new_names, "new_name", threshold).where(~meet_in_common(F.col("old_length"), F.length("new_name"), threshold))
+    pairs = close.union(pieces.join(places, ["old_length", "part", "piece"]).select("old_name", "new_name"))
     # Matching blocks leave at least as many insertions and deletions as there are edits.
     allowed = max_edits_between(F.length("old_name"), F.length("new_name"), threshold)
     pairs = pairs.where(F.levenshtein("old_name", "new_name") <= allowed).distinct()

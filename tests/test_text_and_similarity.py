@@ -4,7 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from crease.functions.similarity import block_ratio, name_pieces, piece_places
+from crease.functions.similarity import block_ratio, common_texts, name_pieces, piece_places
 from crease.functions.text import fold, fold_text, sound_key
 from crease.operators.reconcile import player_mapping_candidates, similarity_candidates
 
@@ -85,3 +85,13 @@ def test_names_of_many_records_are_compared_once(spark):
     keys = ["old_length", "part", "piece"]
     assert name_pieces(pairs, "name", 0.9).join(piece_places(far, "name", 0.9), keys).isEmpty()
     assert not name_pieces(pairs, "name", 0.9).join(piece_places(pairs, "name", 0.9), keys).isEmpty()
+
+
+def test_names_that_share_a_part_do_not_meet(spark):
+    # Made-up players: all have one given name, two have almost the same surname.
+    surnames = ["gaquaten", "gaquatan", "halrodar", "lomarvis", "nisvorel"]
+    names = spark.createDataFrame([(f"jowyn {s}",) for s in surnames], "name string")
+    left = common_texts(names.withColumnRenamed("name", "one"), "one", "n", "m", 0.9)
+    right = common_texts(names.withColumnRenamed("name", "two"), "two", "m", "n", 0.9)
+    met = left.join(right, ["n", "m", "common"]).where("one < two").select("one", "two").distinct()
+    assert [tuple(r) for r in met.collect()] == [("jowyn gaquatan", "jowyn gaquaten")]
