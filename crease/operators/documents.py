@@ -253,11 +253,13 @@ def player_names(docs: DataFrame) -> DataFrame:
     """The spellings of players in every innings, as (doc_id, name) rows.
 
     Every ball names its players again, so the names of an innings are gathered from its
-    arrays and made distinct there, before they become rows.
+    arrays and made distinct there, before they become rows.  The outer explode keeps Spark
+    from gathering them again to filter empty innings beforehand.
     """
     inn = docs.select("doc_id", F.explode("innings").alias("inn"))
     lists = F.array_compact(F.array(*[F.col(f"inn.{place}.name") for place in PLAYER_REFERENCES]))
-    return inn.select("doc_id", F.explode(F.array_distinct(F.flatten(lists))).alias("name"))
+    named = inn.select("doc_id", F.posexplode_outer(F.array_distinct(F.flatten(lists))).alias("at", "name"))
+    return named.where("at is not null").select("doc_id", "name")
 
 
 def team_names(docs: DataFrame) -> DataFrame:

@@ -213,9 +213,9 @@ def multiple_aliases(docs: DataFrame, teams: DataFrame) -> DataFrame:
         .where(F.col("alias").isNotNull())
         .distinct()
         .withColumn("entity", fold("alias"))
-        .where(F.col("entity").isNotNull())
         .groupBy("entity")
-        .agg(F.count("*").alias("n_aliases"), F.array_sort(F.collect_list("alias")).alias("aliases"))
+        # Blank names count nothing; a filter would fold every mention, not each spelling once.
+        .agg(F.count("entity").alias("n_aliases"), F.array_sort(F.collect_list("alias")).alias("aliases"))
         .select(F.lit("players_multiple_aliases").alias("check_name"), "entity", "n_aliases", "aliases")
     )
     return team_aliases.unionByName(player_aliases).where(F.col("n_aliases") > 2)

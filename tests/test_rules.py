@@ -10,6 +10,7 @@ from crease.operators import metrics as M
 from crease.operators import quality as Q
 from crease.operators.documents import player_names
 from crease.operators.warehouse import upsert
+from crease.sources.schemas import MATCH_DOCUMENT_DDL
 
 PLAYERS_DDL = (
     "id long, name string, full_name string, team_id long, date_of_birth date, place_of_birth string, "
@@ -188,3 +189,9 @@ def test_each_innings_names_a_player_once(spark):
     ball = ((("Ada Orr",)), None, ("Bo Lind",), ("Ada Orr",))
     docs = spark.createDataFrame([(1, [([(("Ada Orr",), ("Bo Lind",), ("Cy Dunn",))], None, [], [ball] * 200)])], ddl)
     assert sorted(r.name or "" for r in player_names(docs).collect()) == ["", "Ada Orr", "Bo Lind", "Cy Dunn"]
+
+
+def test_names_of_an_innings_are_gathered_once(spark):
+    docs = spark.range(2).select(F.from_json(F.format_string('{"doc_id": %d}', "id"), MATCH_DOCUMENT_DDL).alias("d")).select("d.*")
+    plan = player_names(docs)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("array_distinct") == 1
