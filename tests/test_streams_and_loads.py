@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from crease.operators import extract as X
 from crease.plans.refresh import incremental_page_refresh_into
-from crease.plans.warehouse import load_match_trees_into
+from crease.plans.warehouse import gathered_documents, load_match_trees_into
 from crease.streaming import loads as S
 
 
@@ -136,3 +136,14 @@ def test_page_refresh_stream_matches_batch_extraction(spark, sf001, work):
     pages = spark.read.parquet(f"{sf001}/fetched_pages.parquet")
     batch = _rows(load_match_trees_into(spark, X.extract_scorecards(pages).drop("url", "warnings"), None, True))
     assert streamed == batch
+
+
+def test_documents_of_one_file_are_loaded_by_many_tasks(spark):
+    # Random text stands for the deliveries of 400 made-up documents.
+    bulk = F.array_join(F.transform(F.sequence(F.lit(1), F.lit(1000)), lambda k: F.uuid()), "")
+    docs = spark.range(0, 400, 1, 1).select(
+        F.col("id").alias("doc_id"), F.lit(None).cast("string").alias("source_match_key"), F.lit("2026-01-01").alias("fetched_at"), bulk.alias("bulk")
+    )
+    gathered = gathered_documents(spark, docs)
+    assert gathered.rdd.getNumPartitions() >= 4
+    assert gathered.count() == 400
