@@ -15,9 +15,9 @@ from crease.operators.dimension_ids import (
     number_members,
     same_member,
 )
-from crease.operators.documents import current_documents
 from crease.operators.warehouse import newer_documents, replace_matches
-from crease.session import ensure_checkpoint_dir, new_work_dir
+from crease.plans.warehouse import gathered_documents
+from crease.session import new_work_dir
 from crease.sources.buckets import BUCKETS, BucketStore
 from crease.sources.sinks import read_back, write_table
 from crease.sources.tables import read_table
@@ -41,9 +41,8 @@ def load_keyed_matches(spark: SparkSession, docs: DataFrame, warehouse: str, buc
     when no match names them any more, so that an id once given out keeps its meaning.
     ``match_members`` lists which matches name which member.
     """
-    ensure_checkpoint_dir(spark)
     store = BucketStore(spark, warehouse, buckets)
-    cur = current_documents(docs).checkpoint()
+    cur = gathered_documents(spark, docs)
     keys = newer_documents(cur, store.read("matches")).checkpoint()
     touched = store.touched(keys, "match_key")
     if not touched and store.versions():
