@@ -78,5 +78,5 @@ def test_profiles_keep_the_latest_known_values(spark):
 
 def test_audit_plan_stays_small(spark, data_dir):
     checks = refresh.audit_checks(spark, f"{data_dir}/odd")
-    # All checks are one plan, whose text the driver keeps again for each of its many stages.
-    assert len(checks._jdf.queryExecution().toString()) < 1_000_000
+    # The driver keeps the text of a plan again for each of its stages, so each check has its own.
+    assert len(checks._jdf.queryExecution().toString()) < 100_000
