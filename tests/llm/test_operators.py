@@ -84,6 +84,14 @@ def test_similar_sets_match_all_pairs(spark, mixed, monkeypatch):
         assert (row.n_shingles, row.n_links, row.component_id) == (len(sets[k]), len(links[k]), smallest(k))
 
 
+def test_index_rows_do_not_grow_with_the_sets(spark, vocabulary):
+    words = vocabulary[:60]
+    texts = [" ".join([*words, *vocabulary[60 + k : 70 + k]]) for k in range(100)]
+    packed = ngram_join.shared_ngrams(table(spark, texts), 4).collect()
+    assert len(packed) <= 4 * 4
+    assert sum(len(row.owners) for row in packed) >= 8 * 100 * 56
+
+
 @pytest.mark.parametrize("fields", [exact_copies.FIELDS, ((5, 3), (7, 3))])
 def test_exact_copies_even_when_fingerprints_clash(spark, mixed, fields):
     groups = defaultdict(list)
