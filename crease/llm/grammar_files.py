@@ -106,24 +106,40 @@ def lengths_of(symbols: np.ndarray, first: int, expansions: np.ndarray) -> np.nd
     return sizes
 
 
+def spell_out(symbols: np.ndarray, first: int, rules: np.ndarray) -> np.ndarray:
+    """The ids that symbols stand for, end to end."""
+    while (nested := symbols >= first).any():
+        places = np.arange(len(symbols)) + np.cumsum(nested) - nested
+        wider = np.empty(len(symbols) + np.count_nonzero(nested), np.uint32)
+        wider[places] = symbols
+        pairs = rules[symbols[nested].astype(np.int64) - first]
+        wider[places[nested]], wider[places[nested] + 1] = pairs[:, 0], pairs[:, 1]
+        symbols = wider
+    return symbols
+
+
 def decode(grammar: Grammar, start: int = 0, end: int | None = None) -> np.ndarray:
     """Ids [start, end) of a block, expanding only the symbols that cover them."""
     symbols, first, rules, expansions = grammar
-    ends = np.cumsum(lengths_of(symbols, first, expansions))
+    sizes = lengths_of(symbols, first, expansions)
+    ends = np.cumsum(sizes)
     end = (int(ends[-1]) if len(ends) else 0) if end is None else end
     if end <= start:
         return np.empty(0, np.uint32)
     low, high = np.searchsorted(ends, start, "right"), np.searchsorted(ends, end, "left") + 1
     skipped = start - (int(ends[low - 1]) if low else 0)
-    symbols = symbols[low:high].astype(np.uint32)
-    while (nested := symbols >= first).any():
-        places = np.arange(len(symbols)) + np.cumsum(nested) - nested
-        wider = np.empty(len(symbols) + np.count_nonzero(nested), np.uint32)
-        wider[places] = symbols
-        pairs = rules[symbols[nested].astype(np.int64) - first]
-        wider[places[nested]], wider[places[nested] + 1] = pairs[:, 0], pairs[:, 1]
-        symbols = wider
-    return symbols[skipped : skipped + end - start]
+    symbols, sizes = symbols[low:high].astype(np.uint32), sizes[low:high]
+    # Each symbol is spelled out once and copied to all its places; plain ids follow these.
+    nested = np.flatnonzero(symbols >= first)
+    rule = symbols[nested].astype(np.int64) - first
+    used = np.flatnonzero(np.bincount(rule, minlength=len(rules)))
+    spelled = spell_out((used + first).astype(np.uint32), first, rules)
+    begin = np.zeros(len(rules), np.int64)
+    begin[used] = np.cumsum(expansions[used]) - expansions[used]
+    source = np.arange(len(spelled), len(spelled) + len(symbols))
+    source[nested] = begin[rule]
+    places = np.repeat(source - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+    return np.concatenate([spelled, symbols])[places][skipped : skipped + end - start]
 
 
 def block_row(part: int, ahead: int, doc_ids: list, lengths: list[int], ids: np.ndarray) -> pa.RecordBatch:

@@ -129,6 +129,15 @@ def test_grammar_gives_back_any_range():
         assert (grammar_files.decode(grammar, a, b) == ids[a:b]).all()
 
 
+def test_repeated_symbols_are_spelled_out_once(monkeypatch):
+    spelled, spell_out = [], grammar_files.spell_out
+    monkeypatch.setattr(grammar_files, "spell_out", lambda symbols, *rest: spelled.extend(symbols.tolist()) or spell_out(symbols, *rest))
+    ids = np.tile(np.arange(50, dtype=np.uint32), 400)
+    grammar = grammar_files.compress(ids)
+    assert (grammar_files.decode(grammar) == ids).all()
+    assert 0 < len(spelled) == len(set(spelled)) < len(grammar.symbols)
+
+
 def test_no_frequent_pair_is_left():
     ids = np.tile(np.random.default_rng(3).integers(0, 50_000, 700), 90).astype(np.uint32)
     grammar = grammar_files.compress(ids)
