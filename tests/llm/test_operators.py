@@ -241,6 +241,16 @@ def test_every_similar_paragraph_is_found(spark, vocabulary):
     assert {r.doc_id for r in found.collect()} == expected and len(expected) > 100
 
 
+def test_common_paragraphs_are_described_once(spark, vocabulary):
+    pick = random.Random(8)
+    passage = [pick.choice(vocabulary) for _ in range(80)]
+    texts = [" ".join([*passage, *(pick.choice(vocabulary) for _ in range(20))]) for _ in range(50)]
+    rows = repeated_passages.colliding_paragraphs(table(spark, texts, 1).coalesce(1), 4).collect()
+    described = [row.set_key for row in rows if row.ngrams is not None]
+    assert set(described) == {row.set_key for row in rows}
+    assert 10 * len(described) < len(rows)
+
+
 def test_passages_of_texts_with_little_else(spark, vocabulary):
     pick = random.Random(4)
     words = lambda n: [pick.choice(vocabulary) for _ in range(n)]
