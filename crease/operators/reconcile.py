@@ -18,6 +18,17 @@ from crease.functions.text import fold, lower_spaces
 from crease.functions.cricket import iso_date
 
 
+def spread_names(rows: DataFrame, name: str) -> DataFrame:
+    """The distinct names, dealt to as many tasks as a shuffle has.
+
+    Names are short, so by their size Spark would leave them to one task, which would then
+    have to take all of them apart.  Dealing them by the name itself would be merged with
+    the shuffle that makes them distinct, whose tasks Spark may join.
+    """
+    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.select(name).distinct().repartition(parts, F.xxhash64(name))
+
+
 def similarity_candidates(old: DataFrame, new: DataFrame, threshold: float = 0.9) -> DataFrame:
     """Pairs of (old, new) rows whose names score at least ``threshold``, with ``ratio``.
 
@@ -27,11 +38,13 @@ def similarity_candidates(old: DataFrame, new: DataFrame, threshold: float = 0.9
     joins lose none of them; the edit distance, which Spark computes, and the exact score
     remove the rest.
     """
-    old_names, new_names = old.select("old_name").distinct(), new.select("new_name").distinct()
-    # The names are few, but what they are taken apart into is too much to broadcast.
-    left = common_texts(old_names, "old_name", "old_length", "new_length", threshold).hint("merge")
-    right = common_texts(new_names, "new_name", "new_length", "old_length", threshold)
-    close = left.join(right, ["old_length", "new_length", "common"]).select("old_name", "new_name")
+    old_names, new_names = spread_names(old, "old_name"), spread_names(new, "new_name")
+    # The names are few, but what they are taken apart into is too much to broadcast.  They
+    # meet by a hash, which is quicker to sort; the edit distance removes chance meetings.
+    met = F.xxhash64("old_length", "new_length", "common").alias("met")
+    left = common_texts(old_names, "old_name", "old_length", "new_length", threshold).select("old_name", met).hint("merge")
+    right = common_texts(new_names, "new_name", "new_length", "old_length", threshold).select("new_name", met)
+    close = left.join(right, "met").select("old_name", "new_name")
     pieces = name_pieces(old_names, "old_name", threshold).hint("merge")
     places = piece_places(new_names, "new_name", threshold).where(~meet_in_common(F.col("old_length"), F.length("new_name"), threshold))
     pairs = close.union(pieces.join(places, ["old_length", "part", "piece"]).select("old_name", "new_name"))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from crease.functions.similarity import block_ratio, common_texts, name_pieces, piece_places
 from crease.functions.text import fold, fold_text, sound_key
-from crease.operators.reconcile import player_mapping_candidates, similarity_candidates
+from crease.operators.reconcile import player_mapping_candidates, similarity_candidates, spread_names
 
 
 def test_fold_matches_python_reference(spark):
@@ -95,3 +95,10 @@ def test_names_that_share_a_part_do_not_meet(spark):
     right = common_texts(names.withColumnRenamed("name", "two"), "two", "m", "n", 0.9)
     met = left.join(right, ["n", "m", "common"]).where("one < two").select("one", "two").distinct()
     assert [tuple(r) for r in met.collect()] == [("jowyn gaquatan", "jowyn gaquaten")]
+
+
+def test_names_are_taken_apart_by_many_tasks(spark):
+    names = spark.range(0, 4000, 1, 1).select(F.concat(F.lit("name "), F.col("id") % 2000).alias("name"))
+    spread = spread_names(names.groupBy("name").count(), "name")
+    assert spread.count() == 2000
+    assert spread.select(F.spark_partition_id()).distinct().count() >= 4
