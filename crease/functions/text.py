@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, StringType
 
 # Ship this module's functions to Python workers by value, so executors need no
 # installed copy of this package.
@@ -72,6 +72,18 @@ def fold(col: Column | str) -> Column:
     return F.nullif(collapse_spaces(F.lower(decompose(c))), F.lit(""))
 
 
+@F.arrow_udf(ArrayType(StringType()))
+def _each_without_marks(lists: pa.Array) -> pa.Array:
+    return pa.array([None if names is None else [without_marks(n) for n in names] for names in lists.to_pylist()], pa.list_(pa.string()))
+
+
+def fold_each(names: Column) -> Column:
+    """:func:`fold` of every element of an array that has no null elements."""
+    plain = F.array_join(names, "").rlike(r"^[\x00-\x7F]*$")
+    bare = F.when(plain, names).otherwise(_each_without_marks(F.when(~plain, names)))
+    return F.transform(bare, lambda name: F.nullif(collapse_spaces(F.lower(name)), F.lit("")))
+
+
 def lower_spaces(col: Column | str) -> Column:
     """Lower-cased, space-collapsed, trimmed text (accents kept); empty gives NULL."""
     c = F.col(col) if isinstance(col, str) else col

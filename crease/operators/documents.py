@@ -13,6 +13,8 @@ document moves three scalar columns rather than whole documents.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,6 +46,16 @@ def latest_document_ids(docs: DataFrame) -> DataFrame:
     )
 
 
+def latest_documents(docs: DataFrame) -> DataFrame:
+    """What :func:`latest_document_ids` gives, with ``fetched_at`` and how many ``copies`` of the document there are."""
+    copies = docs.select(match_key_col().alias("match_key"), "fetched_at", "doc_id").groupBy("match_key", "doc_id")
+    versions = copies.agg(F.max("fetched_at").alias("fetched_at"), F.count("*").alias("copies"))
+    newest = versions.groupBy("match_key").agg(
+        F.max_by(F.struct("doc_id", "fetched_at", "copies"), F.struct("fetched_at", "doc_id")).alias("latest")
+    )
+    return newest.select("match_key", "latest.*").where("match_key is not null and doc_id is not null")
+
+
 def current_documents(docs: DataFrame) -> DataFrame:
     """The current document of every match key, with a ``match_key`` column.
 
@@ -262,6 +274,26 @@ def player_names(docs: DataFrame) -> DataFrame:
     return named.where("at is not null").select("doc_id", "name")
 
 
+def player_spellings() -> Column:
+    """The distinct spellings of players in a whole document, as an array."""
+
+    def named(inn: Column) -> Column:
+        lists = [reduce(lambda c, field: c[field], [*place.split("."), "name"], inn) for place in PLAYER_REFERENCES]
+        return F.flatten(F.array_compact(F.array(*lists)))
+
+    return F.array_compact(F.array_distinct(F.flatten(F.array_compact(F.transform("innings", named)))))
+
+
+def repeats_deliveries() -> Column:
+    """Whether two deliveries of a document may have the same innings, over and ball number."""
+
+    def keys(inn: Column) -> Column:
+        return F.transform(inn["deliveries"], lambda d: F.xxhash64(inn["innings_no"], d["over_no"], d["ball_no"]))
+
+    found = F.flatten(F.array_compact(F.transform("innings", keys)))
+    return F.coalesce(F.size(found) > F.size(F.array_distinct(found)), F.lit(False))
+
+
 def team_names(docs: DataFrame) -> DataFrame:
     """Every team reference: teams, innings batting and bowling teams, toss and result winners."""
     listed = docs.select("doc_id", F.explode("teams").alias("t")).select("doc_id", F.col("t.name").alias("name"))

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from crease.operators import extract as X
 from crease.plans.refresh import incremental_page_refresh_into
+from crease.plans import warehouse
 from crease.plans.warehouse import gathered_documents, load_match_trees_into
+from crease.sources.buckets import BucketStore
 from crease.streaming import loads as S
 
 
@@ -138,6 +140,35 @@ def test_page_refresh_stream_matches_batch_extraction(spark, sf001, work):
     assert streamed == batch
 
 
+def test_of_deliveries_with_one_key_the_last_counts(spark, sf001, work):
+    docs = spark.read.parquet(f"{sf001}/match_docs.parquet")
+    # Made up for the test: one match whose first innings comes twice, the second time with
+    # an accented bowler, and another match whose document comes as two equal rows.
+    one, two = (docs.where("source_match_key is not null and size(innings[0].deliveries) > 5").orderBy("doc_id").offset(k).limit(1) for k in (0, 1))
+    again = F.transform("innings", lambda i: i.withField("deliveries", F.transform(i["deliveries"], lambda d: d.withField("bowler.name", F.lit("  J\u00f3s\u00c9  Arden")))))
+    twice = one.withColumn("innings", F.concat(F.slice("innings", 1, 1), F.slice(again, 1, 1)))
+    load_match_trees_into(spark, twice.unionByName(two).unionByName(two), f"{work}/wh")
+    stored = BucketStore(spark, f"{work}/wh").read("deliveries")
+    for doc, innings in ((one, 1), (two, 99)):
+        key = doc.first().source_match_key
+        balls = doc.select(F.explode(F.slice("innings", 1, innings)).alias("i")).select("i.innings_no", F.explode("i.deliveries").alias("d"))
+        wanted = balls.select("innings_no", "d.over_no", "d.ball_no").distinct()
+        rows = stored.where(F.col("match_key") == key)
+        assert rows.count() == wanted.count() == rows.select(wanted.columns).distinct().count()
+        assert innings == 99 or {r.bowler for r in rows.collect()} == {"jose arden"}
+
+
+def test_known_documents_are_not_gathered_again(spark, sf001, work, monkeypatch):
+    docs = spark.read.parquet(f"{sf001}/match_docs.parquet").where("source_match_key is not null")
+    late = docs.orderBy("doc_id").limit(1).withColumn("fetched_at", F.expr("fetched_at + interval 9000 days"))
+    gathered = []
+    monkeypatch.setattr(warehouse, "gathered_documents", lambda *a: gathered.append(gathered_documents(*a)) or gathered[-1])
+    load_match_trees_into(spark, docs, f"{work}/wh")
+    load_match_trees_into(spark, docs.unionByName(late), f"{work}/wh")
+    load_match_trees_into(spark, docs, f"{work}/wh")
+    assert [frame.select("match_key").distinct().count() for frame in gathered] == [docs.select("source_match_key").distinct().count(), 1]
+
+
 def test_documents_of_one_file_are_loaded_by_many_tasks(spark):
     # Random text stands for the deliveries of 400 made-up documents.
     bulk = F.array_join(F.transform(F.sequence(F.lit(1), F.lit(1000)), lambda k: F.uuid()), "")
